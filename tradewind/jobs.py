@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import profiling, quality, rollups, staging
-from tradewind.plans import clustering, exploration, marts, reports
-from tradewind.sources.tables import RawTables
+from tradewind.plans import clustering, exploration, marts, refresh, reports
+from tradewind.session import new_work_dir
+from tradewind.sources.tables import RawTables, materialize, write_parquet
+from tradewind.streaming import ingest
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -240,7 +242,15 @@ def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(staged_models(spark, tables_dir))
+    """The ten checks, written as a table under the shared work folder and read back."""
+    report = quality.quality_report(staged_models(spark, tables_dir))
+    return write_parquet(report, new_work_dir(spark, "quality_report"))
+
+
+def null_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows failing a not-null check, written as a quarantine table and read back."""
+    rows = quality.null_key_rows(staged_models(spark, tables_dir))
+    return write_parquet(rows, new_work_dir(spark, "null_key_rows"))
 
 
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +258,9 @@ def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.rejected_reviews(raw_tables(spark, tables_dir).order_reviews)
+    """Raw reviews with an invalid score, written as a quarantine table and read back."""
+    rows = staging.rejected_reviews(raw_tables(spark, tables_dir).order_reviews)
+    return write_parquet(rows, new_work_dir(spark, "rejected_reviews"))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,3 +337,83 @@ def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clusters_vs_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_tables(spark, tables_dir)
     return clustering.clusters_vs_rules(_segments(raw), _clusters(raw))
+
+
+# --- table writes -----------------------------------------------------------------------
+
+
+def stage_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the eight staging models to a fresh folder; rows written per model."""
+    return refresh.stage_all_models(spark, tables_dir, new_work_dir(spark, "staging"))
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the raw tables, then write the four marts from them; rows written per mart."""
+    staging_dir = new_work_dir(spark, "staging")
+    refresh.stage_all_models(spark, tables_dir, staging_dir)
+    return refresh.build_marts(spark, staging_dir, new_work_dir(spark, "marts"))
+
+
+def materialize_table(
+    spark: SparkSession, tables_dir: str, name: str = "published_mart_orders", kind: str = "table"
+) -> DataFrame:
+    """Publish the order mart under ``name`` twice and read it back by name."""
+    mart = _mart_orders(raw_tables(spark, tables_dir))
+    path = new_work_dir(spark, name) if kind == "table" else None
+    materialize(mart, name, kind, path=path)
+    return materialize(mart, name, kind, path=path)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def _stream_source(tables_dir: str, table: str) -> str:
+    # A glob matching the table's file(s): the file source streams a folder or a glob.
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def streaming_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw orders into a staged orders table and return the table."""
+    work = new_work_dir(spark, "streaming_order_ingest")
+    ingest.start_order_ingest(
+        spark, _stream_source(tables_dir, "raw_orders"), f"{work}/table", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/table")
+
+
+def streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw payments into running per-type totals and return the final totals."""
+    work = new_work_dir(spark, "streaming_payment_totals")
+    ingest.start_payment_totals(
+        spark, _stream_source(tables_dir, "raw_order_payments"), f"{work}/result", f"{work}/checkpoint"
+    )
+    return _read_result(
+        spark, f"{work}/result", "payment_type string, payments bigint, total_value decimal(28,2)"
+    )
+
+
+def streaming_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw orders into running per-state delivery counts and return the final counts."""
+    work = new_work_dir(spark, "streaming_delay_by_state")
+    customers = staging.stg_customers(raw_tables(spark, tables_dir).customers)
+    ingest.start_delay_by_state(
+        spark,
+        _stream_source(tables_dir, "raw_orders"),
+        customers,
+        f"{work}/result",
+        f"{work}/checkpoint",
+    )
+    return _read_result(
+        spark,
+        f"{work}/result",
+        "customer_state string, orders bigint, delayed_orders bigint, delay_rate double",
+    )

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming versions of the ingest and running-total jobs."""
