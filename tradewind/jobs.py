@@ -230,6 +230,10 @@ def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.review_response_time(staging.stg_order_reviews(raw.order_reviews))
 
 
+def delivery_day_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.delivery_day_measures(staging.stg_orders(raw_tables(spark, tables_dir).orders))
+
+
 def order_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.order_time_range(raw_tables(spark, tables_dir).orders)
 

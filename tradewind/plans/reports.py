@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.expressions import hours_between
+from tradewind.functions.expressions import calendar_days, elapsed_days, hours_between
 from tradewind.operators.rollups import decimal_mean
 from tradewind.plans.marts import DELIVERED, delivered_with_time
 
@@ -362,3 +362,23 @@ def distinct_persons_approx(stg_customers: DataFrame, rsd: float = 0.01) -> Data
     return stg_customers.groupBy("state").agg(
         F.approx_count_distinct("customer_unique_id", rsd=rsd).alias("persons")
     )
+
+
+def delivery_day_measures(stg_orders: DataFrame) -> DataFrame:
+    """Days to delivery of each delivered order, as calendar midnights and as elapsed days.
+
+    From 23:00 to 01:00 the next day is 1 calendar day but 0 elapsed days; elapsed days round
+    toward minus infinity, so a delivery one hour before the order counts -1.
+    """
+    kept = stg_orders.where(
+        (F.col("order_status") == F.lit(DELIVERED))
+        & F.col("ordered_at").isNotNull()
+        & F.col("delivered_at").isNotNull()
+    )
+    return kept.select(
+        "order_id",
+        "ordered_at",
+        "delivered_at",
+        calendar_days("ordered_at", "delivered_at").alias("calendar_days"),
+        elapsed_days("ordered_at", "delivered_at").alias("elapsed_days"),
+    )
