@@ -7,7 +7,7 @@ query touching two columns of orders reads only those two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,23 +19,30 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class RawTables:
-    """Lazy handles on the nine raw tables of one folder."""
+    """Lazy handles on the nine raw tables of one folder.
+
+    Tables are read with their declared schemas, so no file footer is opened to plan a query
+    (columns bind by name; a file whose column has another type fails when read). Each table
+    is one DataFrame per instance, so a plan that uses a table twice scans the same relation
+    and Spark can reuse its exchanges.
+    """
 
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
+    _frames: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in RAW_SCHEMAS:
             raise KeyError(f"unknown raw table {name!r}")
-        df = read_table(self.spark, self.folder, name, self.fmt)
-        expected = [f.name for f in RAW_SCHEMAS[name].fields]
-        missing = [c for c in expected if c not in df.columns]
-        if missing:
-            raise ValueError(f"{name} lacks columns {missing}")
-        return df.select(*expected)
+        if name not in self._frames:
+            path = f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
+            self._frames[name] = (
+                self.spark.read.format(self.fmt).schema(RAW_SCHEMAS[name]).load(path)
+            )
+        return self._frames[name]
 
     @property
     def orders(self) -> DataFrame:
