@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.expressions import ACTIVE, AT_RISK, LOST, VIP, round_half_even
 from tradewind.operators.rollups import decimal_mean
+from tradewind.session import new_work_dir
 
 FEATURES = ("recency_z", "monetary_z")
 RECENCY_ORDER_NAMES = (ACTIVE, AT_RISK, LOST)
@@ -36,8 +37,15 @@ def feature_vectors(standardized: DataFrame) -> DataFrame:
 
 
 def save_features(features: DataFrame) -> DataFrame:
-    """Cut lineage by writing the features to the session's checkpoint folder."""
-    return features.select("customer_unique_id", "features").checkpoint(eager=True)
+    """Write the features once to the shared checkpoint folder and read them back.
+
+    Every fit then scans the written table: the upstream joins run once, not once per fit,
+    and a lost executor's partitions are re-read rather than recomputed.
+    """
+    spark = features.sparkSession
+    path = new_work_dir(spark, "kmeans-features")
+    features.select("customer_unique_id", "features").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fit(features: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:
@@ -53,7 +61,7 @@ def best_fits(
     seed: int = 42,
     max_iter: int = 100,
     tol: float = 1e-4,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> dict[int, KMeansModel]:
     """For each k the cheapest of ``restarts`` fits seeded ``seed``, ``seed + 1``, ..."""
     tasks = [(k, seed + r) for k in ks for r in range(restarts)]
@@ -71,7 +79,7 @@ def kmeans_elbow(
     ks: range = range(2, 11),
     restarts: int = 10,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Within-cluster sum of squared distances of the best fit for each k."""
     spark = standardized.sparkSession
@@ -111,7 +119,7 @@ def customer_clusters(
     k: int = 4,
     restarts: int = 10,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Every exploratory-RFM person with its nearest cluster (0..k-1) and a segment name."""
     features = save_features(feature_vectors(standardized))
