@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.expressions import add_days, elapsed_days
+from tradewind.operators.quantiles import exact_percentiles
 from tradewind.operators.rollups import decimal_mean
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -88,39 +89,34 @@ def _stack(per_measure: dict[str, list[Column]], names: list[str]) -> list[Colum
 def rfm_describe(rfm: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each RFM measure.
 
-    Quartiles interpolate between order statistics at position p(n-1), as pandas does.
-    One global aggregate computes all three measures in a single pass; an empty input still
-    gives three rows of nulls.
+    Quartiles interpolate between order statistics at position p(n-1), as pandas does; they
+    come from ``exact_percentiles``, which never gathers a measure's values in one task. The
+    other statistics are one global aggregate. An empty input still gives three rows of nulls.
     """
-    stats = ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]
     aggs = []
     for m in MEASURES:
         x = _as_double(m)
         mean = decimal_mean(m) if m == "monetary" else F.avg(x)
-        quartiles = F.percentile(x, [0.25, 0.5, 0.75])
         aggs += [
             F.count(m).alias(f"{m}_n"),
             mean.alias(f"{m}_mean"),
             F.stddev_samp(x).alias(f"{m}_std"),
             F.min(x).alias(f"{m}_min"),
-            quartiles.alias(f"{m}_q"),
             F.max(x).alias(f"{m}_max"),
         ]
-    wide = rfm.agg(*aggs)
-    per_measure = {
-        m: [
-            F.col(f"{m}_n"),
-            F.col(f"{m}_mean"),
-            F.col(f"{m}_std"),
-            F.col(f"{m}_min"),
-            F.col(f"{m}_q")[0],
-            F.col(f"{m}_q")[1],
-            F.col(f"{m}_q")[2],
-            F.col(f"{m}_max"),
-        ]
-        for m in MEASURES
-    }
-    return wide.select(F.stack(*_stack(per_measure, stats)).alias("measure", *stats))
+    stats = ["n", "mean", "std", "min", "max"]
+    per_measure = {m: [F.col(f"{m}_{s}") for s in stats] for m in MEASURES}
+    moments = rfm.agg(*aggs).select(F.stack(*_stack(per_measure, stats)).alias("measure", *stats))
+    quartiles = (
+        exact_percentiles(_long_values(rfm), "measure", "value", [0.25, 0.5, 0.75])
+        .groupBy(F.col("key").alias("measure"))
+        .pivot("p", [0.25, 0.5, 0.75])
+        .agg(F.first("value"))
+        .toDF("measure", "q25", "q50", "q75")
+    )
+    return moments.join(quartiles, "measure", "left").select(
+        "measure", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 def _long_values(rfm: DataFrame) -> DataFrame:
