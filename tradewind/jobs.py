@@ -326,8 +326,7 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clusters(raw: RawTables) -> DataFrame:
-    rfm = _rfm_exploratory(raw)
-    return clustering.customer_clusters(rfm, exploration.rfm_standardize(rfm))
+    return clustering.customer_clusters(_rfm_exploratory(raw))
 
 
 def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

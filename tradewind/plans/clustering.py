@@ -115,13 +115,25 @@ def name_clusters(clustered: DataFrame) -> DataFrame:
 
 def customer_clusters(
     rfm: DataFrame,
-    standardized: DataFrame,
+    standardized: DataFrame | None = None,
     k: int = 4,
     restarts: int = 10,
     seed: int = 42,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Every exploratory-RFM person with its nearest cluster (0..k-1) and a segment name."""
+    """Every exploratory-RFM person with its nearest cluster (0..k-1) and a segment name.
+
+    The persons are written once to the checkpoint folder, so the features, the fits, the
+    naming and the output all read that table instead of recomputing the RFM joins.
+    """
+    from tradewind.plans.exploration import rfm_standardize
+
+    spark = rfm.sparkSession
+    if standardized is None:
+        path = new_work_dir(spark, "kmeans-persons")
+        rfm.write.mode("overwrite").parquet(path)
+        rfm = spark.read.parquet(path)
+        standardized = rfm_standardize(rfm)
     features = save_features(feature_vectors(standardized))
     model = best_fits(features, [k], restarts, seed, parallelism=parallelism)[k]
     assigned = model.setPredictionCol("cluster").transform(features).select(
