@@ -24,34 +24,42 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
 
 
 def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders: distinct raw order rows under the model's column names."""
     return staging.stg_orders(raw_tables(spark, tables_dir).orders)
 
 
 def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged customers: distinct raw customer rows; zip prefixes stay text."""
     return staging.stg_customers(raw_tables(spark, tables_dir).customers)
 
 
 def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged order items: distinct raw item rows."""
     return staging.stg_order_items(raw_tables(spark, tables_dir).order_items)
 
 
 def stg_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged payments: distinct raw payment rows."""
     return staging.stg_order_payments(raw_tables(spark, tables_dir).order_payments)
 
 
 def stg_order_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged reviews: valid scores as int, dates parsed, distinct rows."""
     return staging.stg_order_reviews(raw_tables(spark, tables_dir).order_reviews)
 
 
 def stg_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged products: distinct raw product rows under the model's column names."""
     return staging.stg_products(raw_tables(spark, tables_dir).products)
 
 
 def stg_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged sellers: distinct raw seller rows under the model's column names."""
     return staging.stg_sellers(raw_tables(spark, tables_dir).sellers)
 
 
 def stg_category_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged category names with their English names, distinct rows."""
     return staging.stg_category_translation(raw_tables(spark, tables_dir).category_translation)
 
 
@@ -64,11 +72,13 @@ def staged_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def payment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: distinct payment sum, distinct sequence count, greatest payment type."""
     # Distinct aggregates ignore repeated rows, so the raw rows give the staged result.
     return rollups.payment_rollup(raw_tables(spark, tables_dir).order_payments)
 
 
 def item_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: distinct item count and distinct price and freight sums."""
     return rollups.item_rollup(raw_tables(spark, tables_dir).order_items)
 
 
@@ -104,26 +114,32 @@ def _delivery(raw: RawTables) -> DataFrame:
 
 
 def mart_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged order with its customer, payment and item rollups and delay flag."""
     return _mart_orders(raw_tables(spark, tables_dir))
 
 
 def rfm_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The RFM anchor: latest delivered order time plus one day, as one row."""
     return marts.anchor_table(staging.rename_orders(raw_tables(spark, tables_dir).orders))
 
 
 def mart_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse RFM per person over delivered orders (calendar-day recency, distinct sums)."""
     return _mart_rfm(raw_tables(spark, tables_dir))
 
 
 def mart_rfm_true_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse RFM with every staged payment row counted in monetary."""
     return _mart_rfm(raw_tables(spark, tables_dir), distinct_sums=False)
 
 
 def mart_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM persons with their rule-based segment."""
     return _segments(raw_tables(spark, tables_dir))
 
 
 def mart_delivery_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered orders with both times, one row per item, with seller state and day counts."""
     return _delivery(raw_tables(spark, tables_dir))
 
 
@@ -131,26 +147,32 @@ def mart_delivery_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean monetary value per rule-based segment."""
     return reports.segment_summary(_segments(raw_tables(spark, tables_dir)))
 
 
 def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of payment rows per payment type."""
     return reports.payment_mix(raw_tables(spark, tables_dir).order_payments)
 
 
 def delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered and delayed orders and delay rate per customer state, ranked."""
     return reports.delay_by_state(_delivery(raw_tables(spark, tables_dir)))
 
 
 def delay_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered and delayed orders and delay rate per seller."""
     return reports.delay_by_seller(_delivery(raw_tables(spark, tables_dir)))
 
 
 def delivery_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments, mean delivery days and delay rate per seller and customer state."""
     return reports.delivery_routes(_delivery(raw_tables(spark, tables_dir)))
 
 
 def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, orders, revenue and freight per product category."""
     raw = raw_tables(spark, tables_dir)
     return reports.category_sales(
         staging.stg_order_items(raw.order_items),
@@ -160,6 +182,7 @@ def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_score_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count, mean score and low-score share for delayed versus on-time orders."""
     raw = raw_tables(spark, tables_dir)
     return reports.review_score_by_delay(
         staging.stg_order_reviews(raw.order_reviews), _mart_orders(raw)
@@ -167,6 +190,7 @@ def review_score_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: items, orders, revenue, delivered and delayed orders, mean review score."""
     raw = raw_tables(spark, tables_dir)
     return reports.seller_scorecard(
         staging.stg_order_items(raw.order_items),
@@ -176,14 +200,17 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, deliveries, delays and payments per purchase month."""
     return reports.monthly_order_summary(_mart_orders(raw_tables(spark, tables_dir)))
 
 
 def customer_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, delivered orders, revenue and distinct persons per customer state."""
     return reports.customer_state_revenue(_mart_orders(raw_tables(spark, tables_dir)))
 
 
 def payment_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments differ from their item prices plus freight."""
     raw = raw_tables(spark, tables_dir)
     return reports.payment_item_reconciliation(
         staging.stg_order_payments(raw.order_payments),
@@ -192,6 +219,7 @@ def payment_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def distinct_sum_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payment or price total changes under distinct sums."""
     raw = raw_tables(spark, tables_dir)
     return reports.distinct_sum_loss(
         staging.stg_order_payments(raw.order_payments),
@@ -200,25 +228,30 @@ def distinct_sum_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def installments_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment count, installments and values per payment type."""
     raw = raw_tables(spark, tables_dir)
     return reports.installments_by_payment_type(staging.stg_order_payments(raw.order_payments))
 
 
 def top_sellers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sellers with the highest item revenue, ties at the cut kept."""
     raw = raw_tables(spark, tables_dir)
     return reports.top_sellers_by_revenue(staging.stg_order_items(raw.order_items))
 
 
 def product_dimension_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products, mean weight, volume and photo count per category."""
     raw = raw_tables(spark, tables_dir)
     return reports.product_dimension_profile(staging.stg_products(raw.products))
 
 
 def geolocation_zip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct geolocation points, mean coordinates and states per zip prefix."""
     return reports.geolocation_zip_summary(raw_tables(spark, tables_dir).geolocation)
 
 
 def seller_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged seller with the mean coordinates of its zip prefix."""
     raw = raw_tables(spark, tables_dir)
     return reports.seller_locations(
         staging.stg_sellers(raw.sellers), reports.geolocation_zip_summary(raw.geolocation)
@@ -226,19 +259,23 @@ def seller_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, answered reviews and mean answer hours per score."""
     raw = raw_tables(spark, tables_dir)
     return reports.review_response_time(staging.stg_order_reviews(raw.order_reviews))
 
 
 def delivery_day_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar and elapsed days to delivery for each delivered staged order."""
     return reports.delivery_day_measures(staging.stg_orders(raw_tables(spark, tables_dir).orders))
 
 
 def order_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest purchase time over all raw orders."""
     return reports.order_time_range(raw_tables(spark, tables_dir).orders)
 
 
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order statuses with their row counts."""
     return reports.order_status_counts(raw_tables(spark, tables_dir).orders)
 
 
@@ -258,6 +295,7 @@ def null_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values held by more than one staged row, for the uniqueness checks."""
     return quality.conflicting_keys(staged_models(spark, tables_dir))
 
 
@@ -268,15 +306,18 @@ def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the nine raw tables and the eight staging models."""
     raw = raw_tables(spark, tables_dir).all()
     return profiling.row_counts({**raw, **staging.stage_all(raw)})
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, row count and null count of every raw column."""
     return profiling.column_profile(raw_tables(spark, tables_dir).all())
 
 
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, distinct and repeated row counts per raw table."""
     return profiling.duplicate_raw_rows(raw_tables(spark, tables_dir).all())
 
 
@@ -288,39 +329,48 @@ def _rfm_exploratory(raw: RawTables) -> DataFrame:
 
 
 def rfm_exploratory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploratory RFM per person from raw rows: paid delivered orders, elapsed days."""
     return _rfm_exploratory(raw_tables(spark, tables_dir))
 
 
 def rfm_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of the exploratory RFM measures."""
     return exploration.rfm_describe(_rfm_exploratory(raw_tables(spark, tables_dir)))
 
 
 def rfm_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histograms of exploratory recency, frequency and monetary."""
     return exploration.rfm_histogram(_rfm_exploratory(raw_tables(spark, tables_dir)))
 
 
 def rfm_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of the exploratory RFM measures."""
     return exploration.rfm_quantiles_approx(_rfm_exploratory(raw_tables(spark, tables_dir)))
 
 
 def rfm_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores of exploratory recency and monetary per person."""
     return exploration.rfm_standardize(_rfm_exploratory(raw_tables(spark, tables_dir)))
 
 
 def one_time_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons, one-time buyers and their share in the exploratory RFM."""
     return exploration.one_time_buyer_share(_rfm_exploratory(raw_tables(spark, tables_dir)))
 
 
 def segment_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment, recency and monetary per person, for a scatter chart."""
     return exploration.segment_scatter(_segments(raw_tables(spark, tables_dir)))
 
 
 def distinct_persons_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct persons per customer state."""
     customers = staging.stg_customers(raw_tables(spark, tables_dir).customers)
     return reports.distinct_persons_approx(customers)
 
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best K-Means cost for k from 2 to 10 on standardized recency and monetary."""
     rfm = _rfm_exploratory(raw_tables(spark, tables_dir))
     return clustering.kmeans_elbow(exploration.rfm_standardize(rfm))
 
@@ -330,14 +380,17 @@ def _clusters(raw: RawTables) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons in four K-Means clusters, each named as a segment."""
     return _clusters(raw_tables(spark, tables_dir))
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean recency, frequency, monetary and persons per cluster, to one decimal."""
     return clustering.cluster_summary(_clusters(raw_tables(spark, tables_dir)))
 
 
 def clusters_vs_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons per pair of rule-based and clustered segment."""
     raw = raw_tables(spark, tables_dir)
     return clustering.clusters_vs_rules(_segments(raw), _clusters(raw))
 

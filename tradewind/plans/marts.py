@@ -82,7 +82,7 @@ def delivered_with_time(df: DataFrame) -> Column:
 
 
 def rfm_anchor(orders: DataFrame) -> Column:
-    """The RFM reference time: latest delivered order time plus one day, as a scalar.
+    """The RFM anchor time: latest delivered order time plus one day, as a scalar.
 
     ``orders`` is any frame with staged order columns. The value is the same over staged
     orders and over ``mart_orders`` (joins only repeat rows, which a maximum ignores), so
