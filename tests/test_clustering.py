@@ -3,9 +3,10 @@
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tradewind.plans import clustering, exploration
 
@@ -31,7 +32,7 @@ def planted(spark):
 
 def test_planted_groups_get_their_names(planted):
     rfm, truth = planted
-    clustered = clustering.customer_clusters(rfm, exploration.rfm_standardize(rfm), restarts=3)
+    clustered = clustering.customer_clusters(rfm, restarts=3)
     got = {r.customer_unique_id: r.segment for r in clustered.collect()}
     assert got == truth
     summary = clustering.cluster_summary(clustered).collect()
@@ -40,18 +41,24 @@ def test_planted_groups_get_their_names(planted):
 
 def test_points_sit_in_their_nearest_cluster_and_cost_is_recomputable(planted):
     rfm, _ = planted
-    features = clustering.feature_vectors(exploration.rfm_standardize(rfm))
-    model = clustering.best_fits(features, [4], restarts=2)[4]
-    centres = [list(c) for c in model.clusterCenters()]
-    points = model.transform(features).select(
-        vector_to_array("features").alias("x"), "prediction"
-    ).collect()
-    cost = 0.0
-    for p in points:
-        d = [sum((a - b) ** 2 for a, b in zip(p.x, c)) for c in centres]
-        assert d.index(min(d)) == p.prediction
-        cost += min(d)
-    assert abs(cost - model.summary.trainingCost) < 1e-6 * max(1.0, cost)
+    points = clustering.save_points(exploration.rfm_standardize(rfm))
+    fits = clustering.kmeans_sweep(points, [3, 4], restarts=2)
+    xs = np.array([[r.recency_z, r.monetary_z] for r in points.collect()])
+    for fit in fits:
+        d = ((xs[:, None, :] - fit.centres[None, :, :]) ** 2).sum(axis=-1)
+        assert abs(d.min(axis=1).sum() - fit.cost) < 1e-6 * max(1.0, fit.cost)
+        assigned = [r.c for r in points.select(clustering.nearest_centre(fit.centres).alias("c")).collect()]
+        assert assigned == list(d.argmin(axis=1))
+
+
+def test_sweep_is_no_worse_than_mllib(spark, planted):
+    rfm, _ = planted
+    points = clustering.save_points(exploration.rfm_standardize(rfm))
+    ours = clustering.best_fits(clustering.kmeans_sweep(points, [2, 4, 6], restarts=3))
+    vectors = VectorAssembler(inputCols=list(clustering.FEATURES), outputCol="features").transform(points)
+    for k in (2, 4, 6):
+        mllib = min(KMeans(k=k, seed=s, maxIter=100).fit(vectors).summary.trainingCost for s in (1, 2, 3))
+        assert ours[k].cost <= mllib * 1.05 + 1e-9
 
 
 def test_elbow_costs_are_bounded_and_fall(planted):
@@ -59,6 +66,7 @@ def test_elbow_costs_are_bounded_and_fall(planted):
     std = exploration.rfm_standardize(rfm)
     costs = {r.k: r.cost for r in clustering.kmeans_elbow(std, ks=range(2, 6), restarts=2).collect()}
     n = rfm.count()
+    assert sorted(costs) == [2, 3, 4, 5]
     assert all(0 <= c <= 2 * n + 1e-6 for c in costs.values())
     assert costs[4] < 0.05 * costs[2]
 

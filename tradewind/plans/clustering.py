@@ -1,11 +1,16 @@
 """K-Means customer clusters on standardized recency and monetary value.
 
-Fitting uses MLlib, which distributes every Lloyd iteration over the points; only centres and
-costs reach the driver. Each k is fitted from several seeds and the cheapest fit wins (MLlib
-has no built-in restarts). The fits are independent jobs, so they run concurrently from a
-small thread pool over one saved copy of the features, as MLlib's own model selection does.
-The features are written to the session's checkpoint folder first: that cuts the long lineage
-and lets a lost executor's partitions be re-read instead of recomputed.
+Choosing k needs many fits (nine values of k, ten seeded starts each). Fitting them one after
+another would make every Lloyd iteration of every fit its own pass over the persons. Instead all
+fits advance together: each iteration is one distributed pass in which every task assigns its
+points to the nearest centre of every fit (vectorized with NumPy on Arrow batches) and emits
+per-(fit, cluster) sums, which a grouped aggregate merges. So a sweep costs about as many passes
+as its slowest fit has iterations, whatever the number of fits. Only the centres (fits x k x 2
+numbers) travel between the driver and the tasks.
+
+Starting centres come from greedy k-means++ seeding on a bounded uniform sample of the points,
+one random stream per seed. The points are written once to the checkpoint folder and every pass
+reads that table, so a lost executor costs a re-read, not a recomputation of the RFM joins.
 
 Cluster ids are arbitrary, so clusters are named by their members: the highest mean monetary
 value is 'VIP Customers', the rest by rising mean recency 'Active', 'At-Risk' and 'Lost'.
@@ -13,11 +18,11 @@ value is 'VIP Customers', the rest by rising mean recency 'Active', 'At-Risk' an
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.expressions import ACTIVE, AT_RISK, LOST, VIP, round_half_even
@@ -26,51 +31,176 @@ from tradewind.session import new_work_dir
 
 FEATURES = ("recency_z", "monetary_z")
 RECENCY_ORDER_NAMES = (ACTIVE, AT_RISK, LOST)
+SEED_SAMPLE = 20000
+
+
+@dataclass
+class Fit:
+    k: int
+    seed: int
+    centres: np.ndarray
+    cost: float
+    iterations: int
 
 
-def feature_vectors(standardized: DataFrame) -> DataFrame:
-    """Persons with a ``features`` vector; persons with a missing feature are left out."""
+def save_points(standardized: DataFrame) -> DataFrame:
+    """Persons with both features, written once to the checkpoint folder and read back."""
+    spark = standardized.sparkSession
+    path = new_work_dir(spark, "kmeans-points")
     complete = standardized.where(
         F.col("recency_z").isNotNull() & F.col("monetary_z").isNotNull()
-    )
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(complete)
+    ).select("customer_unique_id", *FEATURES)
+    # Spread the points over every core: each Lloyd pass is one task per partition.
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    complete.repartition(parts).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def save_features(features: DataFrame) -> DataFrame:
-    """Write the features once to the shared checkpoint folder and read them back.
+def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ seeding on a sample.
 
-    Every fit then scans the written table: the upstream joins run once, not once per fit,
-    and a lost executor's partitions are re-read rather than recomputed.
+    Each next centre is the best, by total squared distance, of 2 + ln(k) candidates drawn
+    with probability proportional to the squared distance to the nearest chosen centre.
     """
-    spark = features.sparkSession
-    path = new_work_dir(spark, "kmeans-features")
-    features.select("customer_unique_id", "features").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    trials = 2 + int(np.log(k))
+    centres = [sample[rng.integers(len(sample))]]
+    nearest = ((sample - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = nearest.sum()
+        if total > 0:
+            candidates = rng.choice(len(sample), size=trials, p=nearest / total)
+        else:
+            candidates = rng.integers(len(sample), size=trials)
+        options = [np.minimum(nearest, ((sample - sample[c]) ** 2).sum(axis=1)) for c in candidates]
+        best = int(np.argmin([o.sum() for o in options]))
+        centres.append(sample[candidates[best]])
+        nearest = options[best]
+    return np.array(centres, dtype=float)
+
+
+def _seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE) -> np.ndarray:
+    """A uniform sample of at most ``size`` points: the only points that reach the driver."""
+    n = points.count()
+    fraction = min(1.0, 1.5 * size / max(n, 1))
+    rows = points.sample(fraction=fraction, seed=seed).select(*FEATURES).limit(size).collect()
+    if not rows:
+        rows = points.select(*FEATURES).limit(size).collect()
+    return np.array([[r[0], r[1]] for r in rows], dtype=float)
 
 
-def _fit(features: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:
-    return KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features"
-    ).fit(features)
+def _pass(points: DataFrame, centres: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    """One distributed assignment pass.
 
+    Returns an array (fits, kmax, 4) of per-cluster point count, squared distance and
+    coordinate sums, for the given centres (fits, kmax, 2) with ``valid`` (fits, kmax).
+    """
+    fits, kmax, dims = centres.shape
+
+    def partials(batches):
+        acc = np.zeros((fits, kmax, 2 + dims))
+        for pdf in batches:
+            x = pdf[list(FEATURES)].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            # Bound the distance block (points x fits x clusters) to about 4M numbers.
+            chunk = max(1, 4_000_000 // (len(x) * kmax))
+            for start in range(0, fits, chunk):
+                c = centres[start : start + chunk]
+                width = c.shape[0]
+                d = sum((x[:, j, None, None] - c[None, :, :, j]) ** 2 for j in range(dims))
+                d[:, ~valid[start : start + chunk]] = np.inf
+                nearest = d.argmin(axis=-1)
+                best = np.take_along_axis(d, nearest[..., None], axis=-1)[..., 0]
+                flat = (nearest + np.arange(width)[None, :] * kmax).ravel()
+                size = width * kmax
+                block = acc[start : start + width].reshape(size, 2 + dims)
+                block[:, 0] += np.bincount(flat, minlength=size)
+                block[:, 1] += np.bincount(flat, weights=best.ravel(), minlength=size)
+                for j in range(dims):
+                    coords = np.broadcast_to(x[:, j, None], (len(x), width)).ravel()
+                    block[:, 2 + j] += np.bincount(flat, weights=coords, minlength=size)
+                acc[start : start + width] = block.reshape(width, kmax, 2 + dims)
+        fit_ids, cluster_ids = np.meshgrid(np.arange(fits), np.arange(kmax), indexing="ij")
+        yield pd.DataFrame(
+            {
+                "fit": fit_ids.ravel().astype("int32"),
+                "cluster": cluster_ids.ravel().astype("int32"),
+                "n": acc[..., 0].ravel(),
+                "cost": acc[..., 1].ravel(),
+                **{f"s{j}": acc[..., 2 + j].ravel() for j in range(dims)},
+            }
+        )
 
-def best_fits(
-    features: DataFrame,
+    sums = [f"s{j}" for j in range(dims)]
+    schema = "fit int, cluster int, n double, cost double, " + ", ".join(f"{s} double" for s in sums)
+    merged = (
+        points.select(*FEATURES)
+        .mapInPandas(partials, schema)
+        .groupBy("fit", "cluster")
+        .agg(*[F.sum(c).alias(c) for c in ["n", "cost", *sums]])
+        .collect()
+    )
+    out = np.zeros((fits, kmax, 2 + dims))
+    for r in merged:
+        out[r["fit"], r["cluster"]] = [r["n"], r["cost"], *[r[s] for s in sums]]
+    return out
+
+
+def kmeans_sweep(
+    points: DataFrame,
     ks: list[int],
     restarts: int = 10,
     seed: int = 42,
     max_iter: int = 100,
     tol: float = 1e-4,
-    parallelism: int = 8,
-) -> dict[int, KMeansModel]:
-    """For each k the cheapest of ``restarts`` fits seeded ``seed``, ``seed + 1``, ..."""
-    tasks = [(k, seed + r) for k in ks for r in range(restarts)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(lambda t: _fit(features, t[0], t[1], max_iter, tol), tasks))
-    best: dict[int, KMeansModel] = {}
-    for (k, _), model in zip(tasks, models):
-        if k not in best or model.summary.trainingCost < best[k].summary.trainingCost:
-            best[k] = model
+) -> list[Fit]:
+    """Fit K-Means for every k in ``ks`` from ``restarts`` seeds (seed, seed+1, ...) at once.
+
+    A fit stops once the squared shifts of its centres sum to at most ``tol`` times the mean
+    feature variance (estimated on the seeding sample), the usual relative tolerance; an empty
+    cluster keeps its centre. Each fit's cost is the sum of squared distances to its final
+    centres.
+    """
+    sample = _seed_sample(points, seed)
+    if len(sample) == 0:
+        return []
+    threshold = tol * float(np.mean(np.var(sample, axis=0)))
+    configs = [(k, seed + r) for k in ks for r in range(restarts)]
+    kmax = max(ks)
+    centres = np.zeros((len(configs), kmax, len(FEATURES)))
+    valid = np.zeros((len(configs), kmax), dtype=bool)
+    for i, (k, s) in enumerate(configs):
+        centres[i, :k] = _kmeans_pp(sample, k, np.random.default_rng(s))
+        valid[i, :k] = True
+    active = np.ones(len(configs), dtype=bool)
+    iterations = np.zeros(len(configs), dtype=int)
+    for _ in range(max_iter):
+        sums = _pass(points, centres, valid)
+        counts = sums[..., 0]
+        moved = np.where(
+            (counts > 0)[..., None] & valid[..., None],
+            sums[..., 2:] / np.maximum(counts, 1)[..., None],
+            centres,
+        )
+        shift = ((moved - centres) ** 2).sum(axis=(1, 2))
+        centres = np.where(active[:, None, None], moved, centres)
+        iterations += active
+        active &= shift > threshold
+        if not active.any():
+            break
+    final = _pass(points, centres, valid)
+    return [
+        Fit(k, s, centres[i, :k].copy(), float(final[i, :k, 1].sum()), int(iterations[i]))
+        for i, (k, s) in enumerate(configs)
+    ]
+
+
+def best_fits(fits: list[Fit]) -> dict[int, Fit]:
+    """The cheapest fit for each k."""
+    best: dict[int, Fit] = {}
+    for fit in fits:
+        if fit.k not in best or fit.cost < best[fit.k].cost:
+            best[fit.k] = fit
     return best
 
 
@@ -79,16 +209,24 @@ def kmeans_elbow(
     ks: range = range(2, 11),
     restarts: int = 10,
     seed: int = 42,
-    parallelism: int = 8,
 ) -> DataFrame:
     """Within-cluster sum of squared distances of the best fit for each k."""
     spark = standardized.sparkSession
-    features = save_features(feature_vectors(standardized))
-    best = best_fits(features, list(ks), restarts, seed, parallelism=parallelism)
-    rows = [(k, float(best[k].summary.trainingCost)) for k in ks]
+    best = best_fits(kmeans_sweep(save_points(standardized), list(ks), restarts, seed))
+    rows = [(k, best[k].cost) for k in ks if k in best]
     return spark.createDataFrame(rows, "k int, cost double")
 
 
+def nearest_centre(centres: np.ndarray) -> Column:
+    """Index of the nearest centre as a JVM expression (ties go to the lower index)."""
+    distances = [
+        sum((F.col(f) - F.lit(float(c[j]))) ** 2 for j, f in enumerate(FEATURES))
+        for c in centres
+    ]
+    as_array = F.array(*distances)
+    return (F.array_position(as_array, F.array_min(as_array)) - 1).cast("int")
+
+
 def name_clusters(clustered: DataFrame) -> DataFrame:
     """Map cluster id to segment name from the members' mean recency and monetary value.
 
@@ -119,12 +257,11 @@ def customer_clusters(
     k: int = 4,
     restarts: int = 10,
     seed: int = 42,
-    parallelism: int = 8,
 ) -> DataFrame:
     """Every exploratory-RFM person with its nearest cluster (0..k-1) and a segment name.
 
-    The persons are written once to the checkpoint folder, so the features, the fits, the
-    naming and the output all read that table instead of recomputing the RFM joins.
+    The persons are written once to the checkpoint folder, so the points, the fits, the naming
+    and the output all read that table instead of recomputing the RFM joins.
     """
     from tradewind.plans.exploration import rfm_standardize
 
@@ -134,11 +271,12 @@ def customer_clusters(
         rfm.write.mode("overwrite").parquet(path)
         rfm = spark.read.parquet(path)
         standardized = rfm_standardize(rfm)
-    features = save_features(feature_vectors(standardized))
-    model = best_fits(features, [k], restarts, seed, parallelism=parallelism)[k]
-    assigned = model.setPredictionCol("cluster").transform(features).select(
-        "customer_unique_id", F.col("cluster").cast("int").alias("cluster")
-    )
+    points = save_points(standardized)
+    fit = best_fits(kmeans_sweep(points, [k], restarts, seed)).get(k)
+    if fit is None:
+        assigned = points.select("customer_unique_id", F.lit(None).cast("int").alias("cluster"))
+    else:
+        assigned = points.select("customer_unique_id", nearest_centre(fit.centres).alias("cluster"))
     clustered = rfm.join(assigned, "customer_unique_id", "left")
     names = name_clusters(clustered)
     return clustered.join(F.broadcast(names), "cluster", "left").select(
