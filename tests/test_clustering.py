@@ -84,3 +84,13 @@ def test_clusters_versus_rules_keeps_one_sided_persons(spark):
            for r in clustering.clusters_vs_rules(rules, clusters).collect()}
     assert got == {("VIP Customers", "VIP Customers"): 1, ("Lost Customers", None): 2,
                    (None, "Active Customers"): 1}
+
+
+def test_explicit_cluster_names(spark):
+    clustered = spark.createDataFrame(
+        [(0, 10, 5.0), (1, 300, 5.0), (2, 20, 900.0), (9, 1, 1.0)],
+        "cluster int, recency int, monetary double",
+    )
+    mapping = {0: "Active Customers", 1: "At-Risk Customers", 2: "VIP Customers", 3: "Lost Customers"}
+    got = {r.cluster: r.segment for r in clustering.name_clusters(clustered, mapping).collect()}
+    assert got == {0: "Active Customers", 1: "At-Risk Customers", 2: "VIP Customers", 9: None}

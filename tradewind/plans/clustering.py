@@ -25,7 +25,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.expressions import ACTIVE, AT_RISK, LOST, VIP, round_half_even
+from tradewind.functions.expressions import (
+    ACTIVE,
+    AT_RISK,
+    LOST,
+    VIP,
+    map_values,
+    round_half_even,
+)
 from tradewind.operators.rollups import decimal_mean
 from tradewind.session import new_work_dir
 
@@ -227,11 +234,16 @@ def nearest_centre(centres: np.ndarray) -> Column:
     return (F.array_position(as_array, F.array_min(as_array)) - 1).cast("int")
 
 
-def name_clusters(clustered: DataFrame) -> DataFrame:
+def name_clusters(clustered: DataFrame, mapping: dict[int, str] | None = None) -> DataFrame:
     """Map cluster id to segment name from the members' mean recency and monetary value.
 
-    The ranking windows see one row per cluster, a set of size k.
+    The ranking windows see one row per cluster, a set of size k. With an explicit
+    ``mapping`` (cluster id -> name, for ids known from a fixed earlier fit) the names are
+    looked up instead; an id missing from it gets no name.
     """
+    if mapping is not None:
+        ids = clustered.where(F.col("cluster").isNotNull()).select("cluster").distinct()
+        return ids.select("cluster", map_values("cluster", mapping).alias("segment"))
     centres = clustered.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(
         F.avg(F.col("recency").cast("double")).alias("mean_recency"),
         decimal_mean("monetary").alias("mean_monetary"),

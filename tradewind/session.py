@@ -19,6 +19,10 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing or skew splitting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Input splits of 128 MB keep a scan task's working set well inside executor memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
+def table_scan(
+    spark: SparkSession,
+    name: str,
+    folder: str | None = None,
+    jdbc_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table by name: from the catalog, from ``folder`` as Parquet, or over JDBC."""
+    if jdbc_options is not None:
+        return spark.read.format("jdbc").options(**jdbc_options).option("dbtable", name).load()
+    if folder is not None:
+        return read_table(spark, folder, name)
+    return spark.table(name)
+
+
 @dataclass
 class RawTables:
     """Lazy handles on the nine raw tables of one folder.
