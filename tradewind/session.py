@@ -48,14 +48,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which must be shared storage on a cluster."""
+    """The session's checkpoint folder, which must be shared storage on a cluster.
+
+    Without one, a folder under the user's home on the default file system is used (the
+    cluster's shared file system when there is one).
+    """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the session a shared folder for written steps"
-        )
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        configured = f"{fs.getHomeDirectory().toString()}/tradewind-work"
     return configured.rstrip("/")
 
 
