@@ -192,3 +192,56 @@ def test_top_sellers_keep_ties(spark):
     got = {r.seller_id: r.rank for r in reports.top_sellers_by_revenue(items).collect()}
     assert len(got) == 12
     assert got["s0"] == 1 and got["s8"] == 9 and got["t1"] == got["t2"] == got["t3"] == 10
+
+
+def test_null_key_rows_match_the_not_null_failures(spark):
+    import json
+
+    from tests.comparing import data_dir
+    from tradewind import jobs
+    from tradewind.operators import quality
+
+    folder = data_dir("odd")
+    models = jobs.staged_models(spark, folder)
+    rows = quality.null_key_rows(models).collect()
+    counts = {}
+    for r in rows:
+        counts[(r.model, r.checked_column)] = counts.get((r.model, r.checked_column), 0) + 1
+        assert json.loads(r.record)[r.checked_column] is None
+    report = quality.quality_report(models).where("check_name = 'not_null'").collect()
+    assert {(r.model, r.column_name): r.failures for r in report if r.failures} == counts
+
+
+def test_distinct_persons_estimate_is_close(spark):
+    from tests.comparing import data_dir
+    from tradewind import jobs
+
+    folder = data_dir("sf0.01")
+    approx = {r.state: r.persons for r in jobs.distinct_persons_approx(spark, folder).collect()}
+    exact = {
+        r.state: r.n
+        for r in jobs.stg_customers(spark, folder)
+        .groupBy("state")
+        .agg(F.count_distinct("customer_unique_id").alias("n"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    for state, n in exact.items():
+        assert abs(approx[state] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_quantiles_job_within_one_percent_rank(spark):
+    import numpy as np
+
+    from tests.comparing import data_dir
+    from tradewind import jobs
+
+    folder = data_dir("sf0.01")
+    rfm = jobs.rfm_exploratory(spark, folder).collect()
+    got = jobs.rfm_quantiles_approx(spark, folder).collect()
+    for r in got:
+        xs = np.sort([float(getattr(p, r.measure)) for p in rfm if getattr(p, r.measure) is not None])
+        n = len(xs)
+        target = int(np.ceil(r.p * n))
+        ranks = [i + 1 for i, v in enumerate(xs) if v == r.value]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
