@@ -166,6 +166,11 @@ def delay_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delay_by_seller(_delivery(raw_tables(spark, tables_dir)))
 
 
+def delivery_time_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered orders, delayed orders and share per number of days to delivery."""
+    return reports.delivery_time_distribution(_delivery(raw_tables(spark, tables_dir)))
+
+
 def delivery_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments, mean delivery days and delay rate per seller and customer state."""
     return reports.delivery_routes(_delivery(raw_tables(spark, tables_dir)))

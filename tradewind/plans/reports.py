@@ -382,3 +382,21 @@ def delivery_day_measures(stg_orders: DataFrame) -> DataFrame:
         calendar_days("ordered_at", "delivered_at").alias("calendar_days"),
         elapsed_days("ordered_at", "delivered_at").alias("elapsed_days"),
     )
+
+
+def delivery_time_distribution(delivery: DataFrame) -> DataFrame:
+    """Delivered orders per number of calendar days to delivery, with delays and share.
+
+    One row per ``actual_delivery_days`` value: orders (distinct non-null order ids with that
+    value), delayed_orders (those flagged late) and share of all such orders. The item rows of
+    the delivery mart are first reduced to one row per (days, order).
+    """
+    per_order = _per_order_delay(delivery, ["actual_delivery_days"])
+    counts = _order_counts(per_order, ["actual_delivery_days"])
+    total = per_order.agg(F.count("order_id")).scalar()
+    return counts.select(
+        "actual_delivery_days",
+        "orders",
+        "delayed_orders",
+        F.try_divide(F.col("orders").cast("double"), total).alias("share"),
+    )
