@@ -142,3 +142,18 @@ def test_materialize_twice_leaves_one_copy(spark, scratch):
     assert back.count() == df.count()
     view = materialize(df.where(F.col("order_id") == "o2"), "orders_view", "view")
     assert view.count() == 1
+
+
+def test_glob_landing_files_and_single_line_tables(spark, scratch):
+    folder = _landing(spark, scratch, data_dir("sf0.001"))
+    os.rename(os.path.join(folder, "raw_orders.csv"), os.path.join(folder, "raw_orders-part1.csv"))
+    files = dict(landing.DEFAULT_FILES, raw_orders="raw_orders-*.csv")
+    tables = landing.read_landing_tables(
+        spark, folder, files, single_line_tables=frozenset({"raw_orders", "raw_order_items"})
+    )
+    source = RawTables(spark, data_dir("sf0.001"))
+    for name in ("raw_orders", "raw_order_items", "raw_order_reviews"):
+        assert tables[name].exceptAll(source.table(name)).count() == 0
+        assert tables[name].count() == source.table(name).count()
+    with pytest.raises(FileNotFoundError):
+        landing.read_landing_tables(spark, folder, dict(files, raw_sellers="sellers-*.csv"))
