@@ -24,6 +24,12 @@ SCALE_SETTINGS = {
     # Input splits of 128 MB keep a scan task's working set well inside executor memory.
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming de-duplication keeps every distinct row seen; RocksDB keeps that state on local
+    # disk instead of executor memory, and changelog checkpoints upload only each batch's changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
