@@ -48,20 +48,34 @@ def _order_counts(per_order: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def rank_descending(df: DataFrame, column: str, rank_name: str = "rank") -> DataFrame:
+    """Add ``rank_name`` = 1 + the number of rows with a larger ``column`` (ties share a rank).
+
+    The ranking window runs over the distinct values of ``column`` with their row counts, not
+    over the rows: for counts that sum to N there are at most about sqrt(2N) distinct values,
+    so no single task ever holds the rows themselves.
+    """
+    levels = df.groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    higher = Window.orderBy(F.col(column).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(
+        column,
+        (F.coalesce(F.sum("__rows").over(higher), F.lit(0)) + 1).cast("int").alias(rank_name),
+    )
+    return df.join(ranks, column, "left")
+
+
 def delay_by_state(delivery: DataFrame) -> DataFrame:
     """Delivered and delayed orders and delay rate per customer state, ranked by delays.
 
-    ``rank`` is 1 plus the number of states with more delayed orders; the ranking window
-    sees one row per state, a set bounded by geography.
+    ``rank`` is 1 plus the number of states with more delayed orders.
     """
     counts = _order_counts(_per_order_delay(delivery, ["customer_state"]), ["customer_state"])
-    ranking = Window.orderBy(F.col("delayed_orders").desc())
-    return counts.select(
+    return rank_descending(counts, "delayed_orders").select(
         "customer_state",
         "orders",
         "delayed_orders",
         F.try_divide(F.col("delayed_orders"), F.col("orders")).alias("delay_rate"),
-        F.rank().over(ranking).alias("rank"),
+        "rank",
     )
 
 
