@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewind.operators import profiling, quality, rollups, staging
 from tradewind.plans import clustering, exploration, marts, refresh, reports
 from tradewind.session import new_work_dir
-from tradewind.sources.tables import RawTables, materialize, write_parquet
+from tradewind.sources.tables import RawTables, materialize, write_parquet, write_shared
 from tradewind.streaming import ingest
 
 
@@ -338,14 +338,19 @@ def rfm_exploratory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rfm_exploratory(raw_tables(spark, tables_dir))
 
 
+def _rfm_written(raw: RawTables) -> DataFrame:
+    # The statistics below read the persons in several passes; write them once.
+    return write_shared(_rfm_exploratory(raw), "rfm-exploratory")
+
+
 def rfm_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of the exploratory RFM measures."""
-    return exploration.rfm_describe(_rfm_exploratory(raw_tables(spark, tables_dir)))
+    return exploration.rfm_describe(_rfm_written(raw_tables(spark, tables_dir)))
 
 
 def rfm_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-width histograms of exploratory recency, frequency and monetary."""
-    return exploration.rfm_histogram(_rfm_exploratory(raw_tables(spark, tables_dir)))
+    return exploration.rfm_histogram(_rfm_written(raw_tables(spark, tables_dir)))
 
 
 def rfm_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +360,7 @@ def rfm_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-scores of exploratory recency and monetary per person."""
-    return exploration.rfm_standardize(_rfm_exploratory(raw_tables(spark, tables_dir)))
+    return exploration.rfm_standardize(_rfm_written(raw_tables(spark, tables_dir)))
 
 
 def one_time_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:

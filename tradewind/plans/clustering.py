@@ -35,6 +35,7 @@ from tradewind.functions.expressions import (
 )
 from tradewind.operators.rollups import decimal_mean
 from tradewind.session import new_work_dir
+from tradewind.sources.tables import write_shared
 
 FEATURES = ("recency_z", "monetary_z")
 RECENCY_ORDER_NAMES = (ACTIVE, AT_RISK, LOST)
@@ -277,11 +278,8 @@ def customer_clusters(
     """
     from tradewind.plans.exploration import rfm_standardize
 
-    spark = rfm.sparkSession
     if standardized is None:
-        path = new_work_dir(spark, "kmeans-persons")
-        rfm.write.mode("overwrite").parquet(path)
-        rfm = spark.read.parquet(path)
+        rfm = write_shared(rfm, "kmeans-persons")
         standardized = rfm_standardize(rfm)
     points = save_points(standardized)
     fit = best_fits(kmeans_sweep(points, [k], restarts, seed)).get(k)

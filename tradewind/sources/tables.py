@@ -130,3 +130,14 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a reader of what was written."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_shared(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    For results that several passes read: each pass then scans the written table instead of
+    recomputing the joins behind it, and a lost executor costs a re-read.
+    """
+    from tradewind.session import new_work_dir
+
+    return write_parquet(df, new_work_dir(df.sparkSession, purpose))
