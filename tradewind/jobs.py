@@ -1,8 +1,10 @@
 """Named jobs: each reads the raw tables of one folder and returns a result DataFrame.
 
 Every job has the signature ``job(spark, tables_dir) -> DataFrame``, where ``tables_dir``
-holds one ``<raw table>.parquet`` per raw table. The jobs compose the library's operators, so
-each result is one lazy plan over the raw tables; the caller decides when to run it.
+holds one ``<raw table>.parquet`` per raw table. Most jobs compose the library's operators into
+one lazy plan over the raw tables, and the caller decides when to run it. Jobs that publish
+tables, run streams, fit clusters or read the persons in several passes write their tables (to
+the session's shared checkpoint folder) before returning a reader of the result.
 """
 
 from __future__ import annotations
