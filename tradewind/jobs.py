@@ -206,6 +206,14 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def seller_shipping_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: items handed to the carrier, late hand-overs, late share and hours late."""
+    raw = raw_tables(spark, tables_dir)
+    return reports.seller_shipping_sla(
+        staging.stg_order_items(raw.order_items), staging.stg_orders(raw.orders)
+    )
+
+
 def monthly_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, deliveries, delays and payments per purchase month."""
     return reports.monthly_order_summary(_mart_orders(raw_tables(spark, tables_dir)))

@@ -414,3 +414,37 @@ def delivery_time_distribution(delivery: DataFrame) -> DataFrame:
         "delayed_orders",
         F.try_divide(F.col("orders").cast("double"), total).alias("share"),
     )
+
+
+def seller_shipping_sla(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, how many after their shipping limit, how late.
+
+    Each staged item is joined to its staged order rows (equality join on order_id, so an
+    order with two staged rows repeats its items). handed_over counts rows with both the
+    carrier time and the item's shipping limit; late those whose carrier time is strictly
+    later; mean_hours_late averages the excess over late rows. A hot seller is reduced by
+    partial aggregation before the shuffle.
+    """
+    orders = stg_orders.select("order_id", "shipped_at")
+    items = stg_order_items.where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id", "shipping_limit_date"
+    )
+    joined = items.join(orders, "order_id")
+    both = F.col("shipped_at").isNotNull() & F.col("shipping_limit_date").isNotNull()
+    late = F.col("shipped_at") > F.col("shipping_limit_date")
+    counts = joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(both).alias("handed_over"),
+        F.count_if(late).alias("late"),
+        F.avg(F.when(late, hours_between("shipping_limit_date", "shipped_at"))).alias(
+            "mean_hours_late"
+        ),
+    )
+    return counts.select(
+        "seller_id",
+        "items",
+        "handed_over",
+        "late",
+        F.try_divide(F.col("late").cast("double"), F.col("handed_over")).alias("late_share"),
+        "mean_hours_late",
+    )
