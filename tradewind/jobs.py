@@ -214,6 +214,11 @@ def seller_shipping_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fulfilment_stage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours from purchase to approval, to carrier and to delivery, per purchase month."""
+    return reports.fulfilment_stage_hours(staging.stg_orders(raw_tables(spark, tables_dir).orders))
+
+
 def monthly_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, deliveries, delays and payments per purchase month."""
     return reports.monthly_order_summary(_mart_orders(raw_tables(spark, tables_dir)))

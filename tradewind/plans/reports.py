@@ -448,3 +448,22 @@ def seller_shipping_sla(stg_order_items: DataFrame, stg_orders: DataFrame) -> Da
         F.try_divide(F.col("late").cast("double"), F.col("handed_over")).alias("late_share"),
         "mean_hours_late",
     )
+
+
+def fulfilment_stage_hours(stg_orders: DataFrame) -> DataFrame:
+    """Mean hours spent in each fulfilment stage, per purchase month.
+
+    Stages: purchase to approval, approval to carrier hand-over, hand-over to delivery. Each
+    mean covers the staged order rows that have both ends of its stage; negative spans
+    (recorded out of order) are kept so they stay visible.
+    """
+    return (
+        stg_orders.withColumn("month", F.trunc(F.to_date("ordered_at"), "month"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg(hours_between("ordered_at", "approved_at")).alias("approval_hours"),
+            F.avg(hours_between("approved_at", "shipped_at")).alias("handover_hours"),
+            F.avg(hours_between("shipped_at", "delivered_at")).alias("transit_hours"),
+        )
+    )
