@@ -157,3 +157,12 @@ def test_glob_landing_files_and_single_line_tables(spark, scratch):
         assert tables[name].count() == source.table(name).count()
     with pytest.raises(FileNotFoundError):
         landing.read_landing_tables(spark, folder, dict(files, raw_sellers="sellers-*.csv"))
+
+
+def test_stored_schema_mismatch_is_reported(spark, scratch):
+    from tradewind.sources.tables import check_stored_schema
+
+    path = os.path.join(scratch, "raw_sellers.parquet")
+    spark.createDataFrame([("s1", 1037)], "seller_id string, seller_zip_code_prefix int").write.parquet(path)
+    with pytest.raises(ValueError, match="seller_zip_code_prefix \\(int\\).*seller_city \\(missing\\)"):
+        check_stored_schema(spark, path, RAW_SCHEMAS["raw_sellers"])
