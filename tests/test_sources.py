@@ -166,3 +166,19 @@ def test_stored_schema_mismatch_is_reported(spark, scratch):
     spark.createDataFrame([("s1", 1037)], "seller_id string, seller_zip_code_prefix int").write.parquet(path)
     with pytest.raises(ValueError, match="seller_zip_code_prefix \\(int\\).*seller_city \\(missing\\)"):
         check_stored_schema(spark, path, RAW_SCHEMAS["raw_sellers"])
+
+
+def test_refresh_after_a_partial_run_equals_a_clean_run(spark, scratch):
+    folder = _landing(spark, scratch, data_dir("sf0.001"))
+    clean = os.path.join(scratch, "clean")
+    refresh.daily_refresh(spark, folder, clean)
+    # A run that stopped after loading and staging, then a full run over the same folder.
+    resumed = os.path.join(scratch, "resumed")
+    landing.load_raw_tables(spark, folder, os.path.join(resumed, "raw"))
+    refresh.stage_all_models(spark, os.path.join(resumed, "raw"), os.path.join(resumed, "staging"))
+    refresh.daily_refresh(spark, folder, resumed)
+    for layer, name in [("marts", "mart_orders"), ("marts", "mart_customer_segments"),
+                        ("staging", "stg_orders"), ("quality", "quality_report")]:
+        a = spark.read.parquet(os.path.join(clean, layer, f"{name}.parquet"))
+        b = spark.read.parquet(os.path.join(resumed, layer, f"{name}.parquet"))
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, name
