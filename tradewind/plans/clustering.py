@@ -87,20 +87,32 @@ def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
 
 
 def _seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE) -> np.ndarray:
-    """A uniform sample of at most ``size`` points: the only points that reach the driver."""
+    """At most ``size`` points chosen by a seeded hash of the person id.
+
+    The same persons give the same sample whatever the partitioning, so fits repeat from run
+    to run. Only these points reach the driver; the ordered limit is a distributed top-k.
+    """
     n = points.count()
-    fraction = min(1.0, 1.5 * size / max(n, 1))
-    rows = points.sample(fraction=fraction, seed=seed).select(*FEATURES).limit(size).collect()
+    buckets = 1_000_000
+    keep = int(min(1.0, 1.5 * size / max(n, 1)) * buckets)
+    h = F.xxhash64("customer_unique_id", F.lit(seed))
+    rows = (
+        points.where(F.pmod(h, F.lit(buckets)) < F.lit(keep))
+        .orderBy(h, "customer_unique_id")
+        .select(*FEATURES)
+        .limit(size)
+        .collect()
+    )
     if not rows:
-        rows = points.select(*FEATURES).limit(size).collect()
+        rows = points.orderBy(h, "customer_unique_id").select(*FEATURES).limit(size).collect()
     return np.array([[r[0], r[1]] for r in rows], dtype=float)
 
 
 def _pass(points: DataFrame, centres: np.ndarray, valid: np.ndarray) -> np.ndarray:
     """One distributed assignment pass.
 
-    Returns an array (fits, kmax, 4) of per-cluster point count, squared distance and
-    coordinate sums, for the given centres (fits, kmax, 2) with ``valid`` (fits, kmax).
+    Returns an array (fits, kmax, 2 + dims) of per-cluster point count, squared distance and
+    coordinate sums, for the given centres (fits, kmax, dims) with ``valid`` (fits, kmax).
     """
     fits, kmax, dims = centres.shape
 
@@ -183,17 +195,19 @@ def kmeans_sweep(
     active = np.ones(len(configs), dtype=bool)
     iterations = np.zeros(len(configs), dtype=int)
     for _ in range(max_iter):
-        sums = _pass(points, centres, valid)
+        # Only fits still moving take part in a pass; converged ones keep their centres.
+        live = np.flatnonzero(active)
+        sums = _pass(points, centres[live], valid[live])
         counts = sums[..., 0]
         moved = np.where(
-            (counts > 0)[..., None] & valid[..., None],
+            (counts > 0)[..., None] & valid[live][..., None],
             sums[..., 2:] / np.maximum(counts, 1)[..., None],
-            centres,
+            centres[live],
         )
-        shift = ((moved - centres) ** 2).sum(axis=(1, 2))
-        centres = np.where(active[:, None, None], moved, centres)
-        iterations += active
-        active &= shift > threshold
+        shift = ((moved - centres[live]) ** 2).sum(axis=(1, 2))
+        centres[live] = moved
+        iterations[live] += 1
+        active[live] = shift > threshold
         if not active.any():
             break
     final = _pass(points, centres, valid)
