@@ -107,3 +107,19 @@ def test_exploratory_rfm_reads_raw_rows(spark):
         "u5": (366, 1, Decimal("20.00")),
         "u6": (31, 1, Decimal("30.00")),
     }
+
+
+def test_salted_seller_join_equals_plain_join(spark):
+    from tests.comparing import data_dir
+    from tradewind.sources.tables import RawTables
+
+    raw = RawTables(spark, data_dir("odd"))
+    mart = marts.mart_orders(
+        staging.stg_orders(raw.orders), staging.stg_customers(raw.customers),
+        raw.order_payments, raw.order_items,
+    )
+    items, sellers = staging.stg_order_items(raw.order_items), staging.stg_sellers(raw.sellers)
+    plain = marts.mart_delivery_analysis(mart, items, sellers)
+    salted = marts.mart_delivery_analysis(mart, items, sellers, seller_salt_buckets=7)
+    assert plain.count() == salted.count()
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -23,6 +23,7 @@ from tradewind.functions.expressions import (
     delay_flag,
     segment_by_rules,
 )
+from tradewind.operators.joins import salted_left_join
 from tradewind.operators.rollups import item_rollup, payment_rollup, payment_totals
 
 MART_ORDERS_COLUMNS = [
@@ -141,6 +142,7 @@ def mart_delivery_analysis(
     mart: DataFrame,
     stg_order_items: DataFrame,
     stg_sellers: DataFrame,
+    seller_salt_buckets: int = 1,
 ) -> DataFrame:
     """Delivered orders with both delivery and estimate times, one row per item row.
 
@@ -148,7 +150,9 @@ def mart_delivery_analysis(
     rows; reports collapse them before counting. ``seller_id`` and ``seller_state`` come from
     the seller side, so they are null for an unknown seller or an order without items.
     Day counts are calendar-date differences; ``is_delayed`` compares times, so a delivery at
-    15:00 on the estimate's day is delayed with ``delay_days`` 0.
+    15:00 on the estimate's day is delayed with ``delay_days`` 0. ``seller_salt_buckets`` > 1
+    spreads each seller's items over that many tasks in the seller join (for a seller with a
+    large share of the items when adaptive skew splitting is not enough).
     """
     orders = mart.where(
         delivered_with_time(mart) & F.col("estimated_delivery_at").isNotNull()
@@ -167,8 +171,13 @@ def mart_delivery_analysis(
         F.col("seller_id").alias("seller_key"),
         F.col("state").alias("seller_state"),
     )
-    joined = orders.join(items, "order_id", "left").join(
-        sellers, F.col("item_seller_id") == F.col("seller_key"), "left"
+    joined = salted_left_join(
+        orders.join(items, "order_id", "left"),
+        sellers,
+        "item_seller_id",
+        "seller_key",
+        seller_salt_buckets,
+        spread_by=["order_id"],
     )
     return joined.select(
         "order_id",
