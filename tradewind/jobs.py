@@ -396,7 +396,7 @@ def distinct_persons_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best K-Means cost for k from 2 to 10 on standardized recency and monetary."""
-    rfm = _rfm_exploratory(raw_tables(spark, tables_dir))
+    rfm = _rfm_written(raw_tables(spark, tables_dir))
     return clustering.kmeans_elbow(exploration.rfm_standardize(rfm))
 
 
