@@ -182,3 +182,16 @@ def test_refresh_after_a_partial_run_equals_a_clean_run(spark, scratch):
         a = spark.read.parquet(os.path.join(clean, layer, f"{name}.parquet"))
         b = spark.read.parquet(os.path.join(resumed, layer, f"{name}.parquet"))
         assert a.count() == b.count() and a.exceptAll(b).count() == 0, name
+
+
+def test_load_into_a_database(spark, scratch):
+    folder = _landing(spark, scratch, data_dir("sf0.001"))
+    options = {
+        "url": "jdbc:derby:memory:tradewind_load;create=true",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    counts = {r.table_name: r.rows for r in landing.load_raw_tables(spark, folder, None, jdbc_options=options).collect()}
+    source = RawTables(spark, data_dir("sf0.001"))
+    assert counts == {name: source.table(name).count() for name in RAW_SCHEMAS}
+    back = jdbc.jdbc_read(spark, "raw_order_payments", options)
+    assert back.exceptAll(source.order_payments).count() == 0
