@@ -195,3 +195,22 @@ def test_load_into_a_database(spark, scratch):
     assert counts == {name: source.table(name).count() for name in RAW_SCHEMAS}
     back = jdbc.jdbc_read(spark, "raw_order_payments", options)
     assert back.exceptAll(source.order_payments).count() == 0
+
+
+def test_refresh_publishes_marts_to_a_database(spark, scratch):
+    folder = _landing(spark, scratch, data_dir("sf0.001"))
+    options = {
+        "url": "jdbc:derby:memory:tradewind_marts;create=true",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    warehouse = os.path.join(scratch, "wh")
+    refresh.daily_refresh(spark, folder, warehouse, publish_jdbc=options)
+    # The embedded database holds decimals of at most 31 digits, so the RFM marts' 38-digit
+    # monetary column is only compared by row count here.
+    for name in ("mart_orders", "mart_delivery_analysis", "quality_report", "mart_rfm", "mart_customer_segments"):
+        layer = "quality" if name == "quality_report" else "marts"
+        local = spark.read.parquet(os.path.join(warehouse, layer, f"{name}.parquet"))
+        published = jdbc.jdbc_read(spark, name, options)
+        assert published.count() == local.count(), name
+        if name in ("mart_orders", "mart_delivery_analysis", "quality_report"):
+            assert published.select(*local.columns).exceptAll(local).count() == 0, name

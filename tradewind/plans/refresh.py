@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import quality
 from tradewind.operators.staging import STAGING_MODELS
 from tradewind.plans import marts
+from tradewind.sources.jdbc import jdbc_overwrite
 from tradewind.sources.landing import load_raw_tables
 from tradewind.sources.schemas import RAW_SCHEMAS
 
@@ -98,11 +99,13 @@ def daily_refresh(
     landing_dir: str,
     warehouse_dir: str,
     files: dict[str, str] | None = None,
+    publish_jdbc: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run load, staging, quality checks and marts; one row per table written with its rows.
 
     Tables go to ``raw``, ``staging``, ``quality`` and ``marts`` folders under
-    ``warehouse_dir``.
+    ``warehouse_dir``. With ``publish_jdbc`` the four marts and the quality report are also
+    replaced in that database, for dashboards that read them there.
     """
     base = warehouse_dir.rstrip("/")
     raw_dir, staging_dir = f"{base}/raw", f"{base}/staging"
@@ -112,6 +115,13 @@ def daily_refresh(
     stage_all_models(spark, raw_dir, staging_dir)
     write_quality_report(spark, staging_dir, quality_dir)
     build_marts(spark, staging_dir, marts_dir)
+    if publish_jdbc is not None:
+        published = {
+            **read_tables(spark, marts_dir, MART_NAMES),
+            "quality_report": spark.read.parquet(_path(quality_dir, "quality_report")),
+        }
+        for name, df in published.items():
+            jdbc_overwrite(df, name, publish_jdbc)
     written = {
         **read_tables(spark, raw_dir, RAW_SCHEMAS),
         **read_tables(spark, staging_dir, STAGING_MODELS),
