@@ -88,3 +88,29 @@ def test_delay_by_state_stream_equals_batch(spark, raw, scratch):
     )
     batch = reports.delay_by_state(delivery).drop("rank")
     assert _rows(spark.read.parquet(out)) == _rows(batch)
+
+
+def test_stopping_mid_stream_then_restarting_loses_and_repeats_nothing(spark, raw, scratch):
+    import time
+
+    payments = raw.order_payments
+    files = _split(payments.unionAll(payments), os.path.join(scratch, "payments"), 6)
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    _arrive(files, source, 6)
+    query = ingest.start_payment_totals(
+        spark, source, out, ckpt, max_files_per_trigger=1, wait=False
+    )
+    # Stop wherever the stream happens to be, possibly inside a batch.
+    deadline = time.time() + 60
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+        if time.time() > deadline:
+            break
+        time.sleep(0.05)
+    query.stop()
+    ingest.start_payment_totals(spark, source, out, ckpt, max_files_per_trigger=2)
+    expected = (
+        staging.stg_order_payments(payments)
+        .groupBy("payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("total_value"))
+    )
+    assert _rows(spark.read.parquet(out)) == _rows(expected)
