@@ -12,6 +12,8 @@ BATCH_JOBS = [
     "delay_by_state", "delay_by_seller", "seller_scorecard", "category_sales", "rfm_exploratory",
     "rfm_describe", "rfm_histogram", "rfm_standardize", "quality_report", "column_profile",
     "duplicate_raw_rows", "top_sellers_by_revenue", "payment_item_reconciliation",
+    "seller_shipping_sla", "fulfilment_stage_hours", "delivery_time_distribution",
+    "delivery_routes", "review_score_by_delay", "customer_state_revenue", "distinct_sum_loss",
 ]
 
 
