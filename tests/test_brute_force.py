@@ -95,3 +95,13 @@ def test_rfm_over_orders_without_customers_or_payments(spark, rows):
     last = max(r[3] for r in kept)
     frequency = sum(1 for r in kept if r[0] is not None)
     assert got == [(None, (anchor.date() - last.date()).days, frequency, None)]
+
+
+@SLOW
+@given(st.lists(st.tuples(st.text(alphabet="abcdef", min_size=1, max_size=3), st.integers(0, 5)), max_size=15, unique_by=lambda r: r[0]))
+def test_rank_descending(spark, rows):
+    from tradewind.plans.reports import rank_descending
+
+    df = spark.createDataFrame(rows, "k string, v bigint")
+    got = {r.k: r.rank for r in rank_descending(df, "v").collect()}
+    assert got == {k: 1 + sum(1 for _, w in rows if w > v) for k, v in rows}
