@@ -14,3 +14,13 @@ def test_job_matches_statement(spark, name, folder):
     tables = data_dir(folder)
     result = getattr(jobs, name)(spark, tables)
     assert_same_rows(result, tables, sqltext.statement(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["mart_orders", "mart_rfm", "mart_customer_segments", "mart_delivery_analysis",
+     "rfm_exploratory", "rfm_describe", "seller_scorecard", "quality_report"],
+)
+def test_core_jobs_match_statements_on_more_rows(spark, name):
+    tables = data_dir("sf0.01")
+    assert_same_rows(getattr(jobs, name)(spark, tables), tables, sqltext.statement(name))
