@@ -10,6 +10,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from tradewind import jobs
 from tradewind.plans.refresh import daily_refresh
 from tradewind.session import build_session
@@ -22,6 +24,7 @@ def job_names() -> list[str]:
         if fn.__module__ == jobs.__name__
         and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     )
 
 
