@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.tables import count_words, stored
+from tradewind.llm.tables import count_words, stored, with_small_side
 
 BINS = 1024
 
@@ -104,7 +104,7 @@ def _with_rates(docs: DataFrame, sources: list[Source], id_col: str, cap: float,
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / float(1 << 52)
     return (
-        docs.join(table, F.col("source").eqNullSafe(F.col("name")))
+        docs.join(with_small_side(table, len(sources)), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("rate", _rate(F.col("size"), F.col("tilt"), F.col("mean"), cap))
         .withColumn("at", F.when(F.col("rate") > F.floor("rate"), draw - (F.col("rate") - F.floor("rate"))))
     )

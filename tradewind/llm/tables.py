@@ -32,3 +32,8 @@ def words_of(text: Column) -> Column:
 
 def count_words(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
+
+
+def with_small_side(df: DataFrame, rows: int, limit: int = 500_000) -> DataFrame:
+    """Let a join broadcast ``df`` if its known row count is small; otherwise Spark plans the join."""
+    return F.broadcast(df) if rows <= limit else df
