@@ -15,6 +15,7 @@ archives without records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -95,7 +96,7 @@ def _page_records(page_id, url, payload: str, digest: str, refers_to, segment_by
 
 
 def write_archives(marked: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write the output of ``mark_revisits`` as WARC files under ``path``."""
+    """Write the output of ``mark_revisits`` as gzipped WARC files under ``path``."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +105,7 @@ def write_archives(marked: DataFrame, path: str, segment_bytes: int = SEGMENT_BY
                     yield pa.RecordBatch.from_arrays([pa.array([record])], ["value"])
 
     lines = marked.mapInArrow(records, "value string")
-    lines.write.option("lineSep", BETWEEN_RECORDS).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    lines.write.option("lineSep", BETWEEN_RECORDS).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def _parse(archive: memoryview) -> Iterator[tuple]:
@@ -145,7 +146,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows, held = [], 0
-                for row in _parse(memoryview(content.as_py())):
+                for row in _parse(memoryview(gzip.decompress(content.as_py()))):
                     rows.append(row)
                     held += len(row[-1] or b"")
                     if held > 4 << 20 or len(rows) >= 4096:
