@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradewind.llm import mixing, quality_rules, sharding, warc
+from tradewind.llm import jaccard_join, language_id, mixing, packing, quality_rules, sharding, suffix_dedup, topk_search, warc
 from tradewind.llm.tables import read_table
 
 
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that the environment names for tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of the labelled ones."""
+    return language_id.identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut byte passages that occur more than once and list what is left of each document."""
+    return suffix_dedup.repeat_report(read_table(spark, tables_dir, "documents"))
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors by inner product for every fiftieth embedding."""
+    return topk_search.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return jaccard_join.similarity_groups(read_table(spark, tables_dir, "documents"), words=3, threshold="0.9")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokenize all documents and list where each piece lies in sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file()).drop("tokens")
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether the rules keep it."""
     return quality_rules.quality_verdicts(read_table(spark, tables_dir, "documents"))
