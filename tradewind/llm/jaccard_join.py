@@ -196,6 +196,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     frequent = np.sort(frequent.view(np.uint64))
     nodes = profiles.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("node"), *[F.min(c).alias(c) for c in BITS])
     nodes = stored(nodes, "shingle-nodes")
+    node_table = with_small_side(nodes, nodes.count())
 
     of_signature = Window.partitionBy("signature")
     rows = _signature_rows(docs, frequent, words, limit)
@@ -207,18 +208,20 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     )
     pairs = shared.where("set_id != with_id or n != with_n").select("set_id", "n", "with_id", "with_n").distinct()
     near = (
-        pairs.join(nodes.alias("x"), ["set_id", "n"])
-        .join(nodes.alias("y"), (F.col("with_id") == F.col("y.set_id")) & (F.col("with_n") == F.col("y.n")))
+        pairs.join(node_table.alias("x"), ["set_id", "n"])
+        .join(node_table.alias("y"), (F.col("with_id") == F.col("y.set_id")) & (F.col("with_n") == F.col("y.n")))
         .where(_may_be_similar("x", "y", limit))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), _distance("x", "y").alias("distance"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("distance", "b")))
     )
     links = stored(_verified(near.where(F.col("rank") <= NEAREST).select("a", "b"), docs, words, limit), "first-links")
 
-    placed = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = shared.select("signature", "set_id", "n").join(placed, ["set_id", "n"])
+    placed = nodes.join(components(links), "node", "left").select("set_id", "n", "node", F.coalesce("root", "node").alias("root"))
+    placed = stored(placed, "placed-nodes")
+    members = shared.select("signature", "set_id", "n").join(with_small_side(placed, nodes.count()), ["set_id", "n"])
     apart = members.withColumn("low", F.min("root").over(of_signature)).withColumn("high", F.max("root").over(of_signature))
-    apart = stored(apart.where("low != high").select("signature", "node", "n", "root", *BITS), "open-signatures")
+    apart = apart.where("low != high").select("signature", "node", "n", "root")
+    apart = stored(apart.join(node_table.select("node", *BITS), "node"), "open-signatures")
     still_open = (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", limit)
     open_pairs = apart.alias("x").join(apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & still_open)
     open_pairs = open_pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
