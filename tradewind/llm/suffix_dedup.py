@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.tables import stored, with_small_side
+from tradewind.llm.tables import stored
 
 LENGTH = 400
 GRAM = 32
@@ -271,7 +271,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     cuts = live.groupBy("key").agg(F.collect_list(F.struct("start", "n", "anchor", "digest", "times", "shard", "parts")).alias("cuts"))
     cuts = stored(cuts, "segment-cuts")
-    held = texts.join(with_small_side(cuts, cuts.count(), 20_000), "key").dropDuplicates(["key"]).select("text", "cuts")
+    held = texts.join(cuts, "key").dropDuplicates(["key"]).select("text", "cuts")
     sliced = held.mapInArrow(slices, "anchor long, digest long, times long, shard long, parts long, bytes binary")
     masks = stored(_search_shards(sliced, length, ceil(total / SHARD_BYTES) + 1), "repeated-strings")
     masks = _merge_shards(masks).where(F.locate("\x01", F.col("mask").cast("string")) > 0)
@@ -319,7 +319,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             removed.append([{"begin": a, "end": b} for a, b in joined])
         return pd.DataFrame({"kept": kept, "spans": removed})
 
-    joined = keyed.join(with_small_side(spans, spans.count(), 20_000), "key", "left")
+    joined = keyed.join(spans, "key", "left")
     return joined.select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
