@@ -30,7 +30,7 @@ from tradewind.llm.tables import stored
 LENGTH = 400
 GRAM = 32
 PIECE = 1 << 19
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -90,13 +90,14 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "start", "n", "digest", "overlaps", "key"]
         for batch in batches:
+            found = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 for at in range(0, len(data) - length + 1, PIECE):
                     anchor, start, n, digest, overlaps = segments_of(data[at : at + PIECE + length - 1], length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (anchor, start + at, n, digest, overlaps, np.full(len(n), key))], names
-                    )
+                    found.append((anchor, start + at, n, digest, overlaps, np.full(len(n), key)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names)
 
     return texts.mapInArrow(find, "anchor long, start long, n long, digest long, overlaps boolean, key long")
 
@@ -109,9 +110,12 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """
     size, place = len(data), np.arange(len(data))
     symbols = np.where(place == ends, 0, data.astype(np.int64) + 1)
-    key, width = np.zeros(size, np.int64), 7
+    key, width, left = np.zeros(size, np.int64), 7, ends - place
     for i in range(width):
-        key = key << 9 | np.where(place + i < ends, symbols[np.minimum(place + i, size - 1)], 0)
+        key <<= 9
+        if i >= size:
+            continue
+        key[: size - i] |= symbols[i:] * (left[: size - i] > i)
     order = np.argsort(key, kind="stable")
     key = key[order]
     new = np.append(True, (key[1:] != key[:-1]) | (key[1:] == 0))
@@ -145,12 +149,14 @@ def common_prefixes(data: np.ndarray, ends: np.ndarray, order: np.ndarray) -> tu
     fresh = np.flatnonzero(~inner)
     other = before[fresh]
     limit = np.where(other < 0, 0, np.minimum(ends[fresh] - fresh, ends[other] - other))
-    words = np.lib.stride_tricks.as_strided(np.append(data, np.zeros(8, np.uint8)), (size, 8), (1, 1))
+    words = np.ndarray(size, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     equal, open_ = np.zeros(len(fresh), np.int64), np.flatnonzero(limit > 0)
     while len(open_):
-        same = words[fresh[open_] + equal[open_]] == words[other[open_] + equal[open_]]
-        whole = same.all(1)
-        equal[open_] += np.where(whole, 8, same.argmin(1))
+        unlike = words[fresh[open_] + equal[open_]] ^ words[other[open_] + equal[open_]]
+        whole = unlike == 0
+        # The lowest set bit lies in the first byte that differs.
+        lowest = np.log2(np.where(whole, 1, unlike & (~unlike + np.uint64(1))).astype(float)).astype(np.int64)
+        equal[open_] += np.where(whole, 8, lowest >> 3)
         open_ = open_[whole & (equal[open_] < limit[open_])]
     equal = np.minimum(equal, limit)
     last = np.cumsum(~inner) - 1
@@ -273,7 +279,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cuts = stored(cuts, "segment-cuts")
     held = texts.join(cuts, "key").dropDuplicates(["key"]).select("text", "cuts")
     sliced = held.mapInArrow(slices, "anchor long, digest long, times long, shard long, parts long, bytes binary")
-    masks = stored(_search_shards(sliced, length, ceil(total / SHARD_BYTES) + 1), "repeated-strings")
+    masks = stored(_search_shards(sliced, length, ceil(total / (8 * SHARD_BYTES)) + 1), "repeated-strings")
     masks = _merge_shards(masks).where(F.locate("\x01", F.col("mask").cast("string")) > 0)
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
