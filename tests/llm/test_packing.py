@@ -4,24 +4,24 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import documents
-from tradewind.llm.packing import WordEncoder, pack_documents, plan_sequences
+from tradewind.llm.packing import TextEncoder, pack_documents, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_encoding_by_word_equals_encoding_whole_texts():
+def test_ids_equal_those_of_tokenizers():
     with open(VOCABULARY, encoding="utf-8") as f:
         definition = f.read()
     parts = [" ", "  ", "\n", "\t", "\r\n", "a", "it's", "'s", "É", "漢字", "😀", " ", " ", "\u0085", "\x1c", "12", "!?", "<|endoftext|>", "\x00"]
     rng = random.Random(5)
     texts = ["", " ", "a ", " a"] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    found = WordEncoder(definition)(pa.array(texts))
-    assert [x.tolist() for x in found] == [x.ids for x in whole]
+    encode = TextEncoder(definition)
+    assert encode.ranked is not None
+    assert [encode(text) for text in texts] == [x.ids for x in whole]
 
 
 def test_plan_uses_every_piece_once_and_fills_sequences():

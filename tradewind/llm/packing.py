@@ -17,12 +17,11 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,72 +29,49 @@ from tokenizers import Tokenizer
 
 from tradewind.llm.tables import stored, with_small_side
 
-CACHED_WORDS = 400_000
-# Texts in which a cut before a space could change the tokens: spaces inside longer white space, white
-# space outside ASCII, and text that may spell a special token.
-ENCODED_WHOLE = r"[\t-\r ] (?:[\t-\r ]|$)|<\||[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# How byte-level vocabularies split text into the units they merge in.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids of many texts at once, encoding each distinct word once.
+def _ranked_vocabulary(spec: dict) -> tiktoken.Encoding | None:
+    """The same vocabulary for the faster merging of ``tiktoken``, if ids follow the order of merges."""
+    vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    if any(vocab.get(token) != 256 + i for i, token in enumerate(merged)):
+        return None
+    # Bytes that print stand for themselves, the others for the characters from 256 on.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printed}))}
+    special = {token["content"] for token in spec["added_tokens"]}
+    ranks = {bytes(spelled[c] for c in token): i for token, i in vocab.items() if token not in special}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    A byte-level tokenizer never joins a space to what stands before it, so a text's ids are those of
-    its words, each with the space before it. Other tokenizers encode whole texts.
+
+class TextEncoder:
+    """Token ids of whole texts, equal to those of ``tokenizers`` without added special tokens.
+
+    Byte-level vocabularies are merged by ``tiktoken``, which is several times faster; other vocabularies
+    and texts that spell a special token are left to ``tokenizers``.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         split = spec.get("pre_tokenizer") or {}
-        self.by_word = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not spec.get("normalizer")
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[list[int]]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            self.known.update(zip(part, self._encode(part), strict=True))
-        return [self.known[w] for w in words]
-
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        whole = pc.match_substring_regex(texts, ENCODED_WHOLE) if self.by_word else pa.array([True] * len(texts))
-        whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-        found: list = [None] * len(texts)
-        for i in whole.tolist():
-            found[i] = np.array(self._encode([texts[i].as_py()])[0], np.uint32)
-        rest = np.setdiff1d(np.arange(len(texts)), whole)
-        if not len(rest):
-            return found
-        lists = pc.split_pattern(texts.take(pa.array(rest)), " ")
-        begins = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        words = lists.flatten().dictionary_encode()
-        # Twice the word's index, plus one if a space stands before it.
-        codes = words.indices.to_numpy().astype(np.int64) * 2 + 1
-        codes[begins[:-1]] -= 1
-        used = np.zeros(2 * len(words.dictionary), bool)
-        used[codes] = True
-        spelled = words.dictionary.to_pylist()
-        ids = self._words([" " * (c & 1) + spelled[c >> 1] for c in np.flatnonzero(used).tolist()])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())
-        which = (np.cumsum(used) - 1)[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths[which])])
-        source = np.repeat((np.cumsum(lengths) - lengths)[which] - ends[:-1], lengths[which])
-        tokens = flat[source + np.arange(len(source))]
-        for i, a, b in zip(rest.tolist(), ends[begins[:-1]].tolist(), ends[begins[1:]].tolist(), strict=True):
-            found[i] = tokens[a:b]
-        return found
+        by_bytes = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not spec.get("normalizer")
+        self.ranked = _ranked_vocabulary(spec) if by_bytes else None
+        self.special = [token["content"] for token in spec["added_tokens"]]
+
+    def __call__(self, text: str) -> list[int]:
+        if self.ranked is None or any(token in text for token in self.special):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.ranked.encode_ordinary(text)
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
+def _encoder(definition: str) -> TextEncoder:
     """Kept by a Python worker from task to task."""
-    return WordEncoder(definition)
+    return TextEncoder(definition)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -119,9 +95,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 rows = []
-                texts = pc.fill_null(batch.column("text").cast(pa.string()), "")
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                    ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                     first = len(ids) % capacity or capacity
                     cuts = [0, *range(first, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
