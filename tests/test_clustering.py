@@ -94,3 +94,20 @@ def test_explicit_cluster_names(spark):
     mapping = {0: "Active Customers", 1: "At-Risk Customers", 2: "VIP Customers", 3: "Lost Customers"}
     got = {r.cluster: r.segment for r in clustering.name_clusters(clustered, mapping).collect()}
     assert got == {0: "Active Customers", 1: "At-Risk Customers", 2: "VIP Customers", 9: None}
+
+
+def test_small_far_group_among_many_persons_is_found(spark):
+    """Eight big spenders among 120,000 persons get a cluster of their own."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(120_000).select(
+        F.col("id").cast("string").alias("customer_unique_id"),
+        (F.col("id") % 3 * 2 + F.pmod(F.xxhash64("id"), F.lit(100)) / 500.0).alias("recency_z"),
+        F.when(F.col("id") < 8, 90.0).otherwise(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(100)) / 500.0).alias("monetary_z"),
+    )
+    points = clustering.save_points(rows)
+    best = clustering.best_fits(clustering.kmeans_sweep(points, [4], restarts=3))[4]
+    assert best.converged and best.centres[:, 1].max() == pytest.approx(90)
+    vectors = VectorAssembler(inputCols=list(clustering.FEATURES), outputCol="features").transform(points)
+    mllib = min(KMeans(k=4, seed=s, maxIter=100).fit(vectors).summary.trainingCost for s in (1, 2, 3))
+    assert best.cost <= 1.05 * mllib

@@ -214,3 +214,15 @@ def test_refresh_publishes_marts_to_a_database(spark, scratch):
         assert published.count() == local.count(), name
         if name in ("mart_orders", "mart_delivery_analysis", "quality_report"):
             assert published.select(*local.columns).exceptAll(local).count() == 0, name
+
+
+def test_replaced_table_without_a_column_fails_by_name(spark, scratch):
+    from tradewind.sources.schemas import RAW_SCHEMAS
+    from tradewind.sources.tables import RawTables
+
+    sellers = spark.createDataFrame([("s", "01000", "sao paulo", "SP")], RAW_SCHEMAS["raw_sellers"])
+    sellers.write.parquet(f"{scratch}/raw_sellers.parquet")
+    assert RawTables(spark, scratch).sellers.count() == 1
+    sellers.drop("seller_state").write.mode("overwrite").parquet(f"{scratch}/raw_sellers.parquet")
+    with pytest.raises(ValueError, match="seller_state"):
+        RawTables(spark, scratch).sellers

@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="load landing files, stage, check, build marts")
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--warehouse", required=True)
+    refresh.add_argument("--single-line", nargs="*", default=[], help="tables whose text has no line breaks")
     run = sub.add_parser("job", help="run one named job over a folder of raw tables")
     run.add_argument("name", choices=job_names())
     run.add_argument("--tables", required=True)
@@ -48,7 +49,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(master=args.master)
     if args.command == "refresh":
-        daily_refresh(spark, args.landing, args.warehouse).show(100, truncate=False)
+        daily_refresh(
+            spark, args.landing, args.warehouse, single_line_tables=frozenset(args.single_line)
+        ).show(100, truncate=False)
     else:
         result = getattr(jobs, args.name)(spark, args.tables)
         result.write.mode("overwrite").format(args.format).save(args.out)

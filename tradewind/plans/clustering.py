@@ -39,7 +39,8 @@ from tradewind.sources.tables import write_shared
 
 FEATURES = ("recency_z", "monetary_z")
 RECENCY_ORDER_NAMES = (ACTIVE, AT_RISK, LOST)
-SEED_SAMPLE = 20000
+# Seeding draws about this many candidate centres in each of its rounds.
+SEED_DRAWS, SEED_ROUNDS = 200, 5
 
 
 @dataclass
@@ -49,6 +50,7 @@ class Fit:
     centres: np.ndarray
     cost: float
     iterations: int
+    converged: bool
 
 
 def save_points(standardized: DataFrame) -> DataFrame:
@@ -58,54 +60,65 @@ def save_points(standardized: DataFrame) -> DataFrame:
     complete = standardized.where(
         F.col("recency_z").isNotNull() & F.col("monetary_z").isNotNull()
     ).select("customer_unique_id", *FEATURES)
-    # Spread the points over every core: each Lloyd pass is one task per partition.
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    complete.repartition(parts).write.mode("overwrite").parquet(path)
+    complete.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding on a sample.
+def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ seeding on weighted points.
 
     Each next centre is the best, by total squared distance, of 2 + ln(k) candidates drawn
-    with probability proportional to the squared distance to the nearest chosen centre.
+    with probability proportional to weight times squared distance to the nearest chosen centre.
     """
     trials = 2 + int(np.log(k))
-    centres = [sample[rng.integers(len(sample))]]
-    nearest = ((sample - centres[0]) ** 2).sum(axis=1)
+    centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
+    nearest = weights * ((points - centres[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
         total = nearest.sum()
         if total > 0:
-            candidates = rng.choice(len(sample), size=trials, p=nearest / total)
+            candidates = rng.choice(len(points), size=trials, p=nearest / total)
         else:
-            candidates = rng.integers(len(sample), size=trials)
-        options = [np.minimum(nearest, ((sample - sample[c]) ** 2).sum(axis=1)) for c in candidates]
+            candidates = rng.integers(len(points), size=trials)
+        options = [np.minimum(nearest, weights * ((points - points[c]) ** 2).sum(axis=1)) for c in candidates]
         best = int(np.argmin([o.sum() for o in options]))
-        centres.append(sample[candidates[best]])
+        centres.append(points[candidates[best]])
         nearest = options[best]
     return np.array(centres, dtype=float)
 
 
-def _seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE) -> np.ndarray:
-    """At most ``size`` points chosen by a seeded hash of the person id.
+def _seed_candidates(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate centres drawn from all points, and how many points are nearest to each.
 
-    The same persons give the same sample whatever the partitioning, so fits repeat from run
-    to run. Only these points reach the driver; the ordered limit is a distributed top-k.
+    Every round draws each point with probability proportional to its squared distance from the
+    candidates so far, so a small far-off group is found however many points there are. The
+    draw is a seeded hash of the person id: the same persons give the same candidates. Only
+    candidates reach the driver, about ``SEED_DRAWS`` a round.
     """
-    n = points.count()
-    buckets = 1_000_000
-    keep = int(min(1.0, 1.5 * size / max(n, 1)) * buckets)
-    h = F.xxhash64("customer_unique_id", F.lit(seed))
-    rows = (
-        points.where(F.pmod(h, F.lit(buckets)) < F.lit(keep))
-        .orderBy(h, "customer_unique_id")
-        .select(*FEATURES)
-        .limit(size)
-        .collect()
-    )
-    if not rows:
-        rows = points.orderBy(h, "customer_unique_id").select(*FEATURES).limit(size).collect()
-    return np.array([[r[0], r[1]] for r in rows], dtype=float)
+    first = points.orderBy(F.xxhash64("customer_unique_id", F.lit(seed)), "customer_unique_id").select(*FEATURES).limit(1)
+    found = np.array([[*r] for r in first.collect()], dtype=float).reshape(-1, len(FEATURES))
+    if not len(found):
+        return found, np.zeros(0)
+
+    def nearest(candidates: np.ndarray) -> np.ndarray:
+        return _pass(points, candidates[None], np.ones((1, len(candidates)), dtype=bool))[0]
+
+    for i in range(SEED_ROUNDS):
+        cost = nearest(found)[:, 1].sum()
+        if not cost > 0:
+            break
+        draw = F.pmod(F.xxhash64("customer_unique_id", F.lit(seed + 1 + i)), F.lit(1 << 40)) / float(1 << 40)
+
+        def chosen(batches, centres=found, cost=cost):
+            for pdf in batches:
+                x = pdf[list(FEATURES)].to_numpy(dtype=float)
+                least = np.full(len(x), np.inf)
+                for centre in centres:
+                    np.minimum(least, ((x - centre) ** 2).sum(axis=1), out=least)
+                yield pdf.loc[pdf["draw"].to_numpy() * cost < SEED_DRAWS * least, list(FEATURES)]
+
+        drawn = points.select(*FEATURES, draw.alias("draw")).mapInPandas(chosen, ", ".join(f"{c} double" for c in FEATURES))
+        found = np.unique(np.vstack([found, *([[*r]] for r in drawn.distinct().collect())]), axis=0)
+    return found, nearest(found)[:, 0]
 
 
 def _pass(points: DataFrame, centres: np.ndarray, valid: np.ndarray) -> np.ndarray:
@@ -177,20 +190,21 @@ def kmeans_sweep(
     """Fit K-Means for every k in ``ks`` from ``restarts`` seeds (seed, seed+1, ...) at once.
 
     A fit stops once the squared shifts of its centres sum to at most ``tol`` times the mean
-    feature variance (estimated on the seeding sample), the usual relative tolerance; an empty
-    cluster keeps its centre. Each fit's cost is the sum of squared distances to its final
+    feature variance, the usual relative tolerance; an empty cluster keeps its centre.
+    ``converged`` tells whether a fit got there within ``max_iter`` passes. Each fit's cost is the sum of squared distances to its final
     centres.
     """
-    sample = _seed_sample(points, seed)
-    if len(sample) == 0:
+    candidates, weights = _seed_candidates(points, seed)
+    if len(candidates) == 0:
         return []
-    threshold = tol * float(np.mean(np.var(sample, axis=0)))
+    # Rounded, as sums over partitions differ in their last bits from run to run.
+    threshold = round(tol * float(np.mean(points.agg(*[F.var_pop(c) for c in FEATURES]).first())), 12)
     configs = [(k, seed + r) for k in ks for r in range(restarts)]
     kmax = max(ks)
     centres = np.zeros((len(configs), kmax, len(FEATURES)))
     valid = np.zeros((len(configs), kmax), dtype=bool)
     for i, (k, s) in enumerate(configs):
-        centres[i, :k] = _kmeans_pp(sample, k, np.random.default_rng(s))
+        centres[i, :k] = _kmeans_pp(candidates, weights, k, np.random.default_rng(s))
         valid[i, :k] = True
     active = np.ones(len(configs), dtype=bool)
     iterations = np.zeros(len(configs), dtype=int)
@@ -212,7 +226,7 @@ def kmeans_sweep(
             break
     final = _pass(points, centres, valid)
     return [
-        Fit(k, s, centres[i, :k].copy(), float(final[i, :k, 1].sum()), int(iterations[i]))
+        Fit(k, s, centres[i, :k].copy(), float(final[i, :k, 1].sum()), int(iterations[i]), not active[i])
         for i, (k, s) in enumerate(configs)
     ]
 

@@ -100,18 +100,20 @@ def daily_refresh(
     warehouse_dir: str,
     files: dict[str, str] | None = None,
     publish_jdbc: dict[str, str] | None = None,
+    single_line_tables: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Run load, staging, quality checks and marts; one row per table written with its rows.
 
     Tables go to ``raw``, ``staging``, ``quality`` and ``marts`` folders under
     ``warehouse_dir``. With ``publish_jdbc`` the four marts and the quality report are also
-    replaced in that database, for dashboards that read them there.
+    replaced in that database, for dashboards that read them there. Large landing files of
+    ``single_line_tables`` (no line breaks in their text) are read by several tasks each.
     """
     base = warehouse_dir.rstrip("/")
     raw_dir, staging_dir = f"{base}/raw", f"{base}/staging"
     quality_dir, marts_dir = f"{base}/quality", f"{base}/marts"
     # Each step writes its tables before returning; the returned counts are not needed here.
-    load_raw_tables(spark, landing_dir, raw_dir, files)
+    load_raw_tables(spark, landing_dir, raw_dir, files, single_line_tables=single_line_tables)
     stage_all_models(spark, raw_dir, staging_dir)
     write_quality_report(spark, staging_dir, quality_dir)
     build_marts(spark, staging_dir, marts_dir)

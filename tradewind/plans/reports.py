@@ -28,7 +28,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Share of payment rows per payment type (rows with a type; repeats counted)."""
     typed = payments.where(F.col("payment_type").isNotNull())
-    total = typed.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("payments").over(Window.partitionBy())
     return (
         typed.groupBy("payment_type")
         .agg(F.count(F.lit(1)).alias("payments"))
@@ -407,7 +407,7 @@ def delivery_time_distribution(delivery: DataFrame) -> DataFrame:
     """
     per_order = _per_order_delay(delivery, ["actual_delivery_days"])
     counts = _order_counts(per_order, ["actual_delivery_days"])
-    total = per_order.agg(F.count("order_id")).scalar()
+    total = F.sum("orders").over(Window.partitionBy())
     return counts.select(
         "actual_delivery_days",
         "orders",

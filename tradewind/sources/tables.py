@@ -33,18 +33,12 @@ def table_scan(
     return spark.table(name)
 
 
-# Paths whose stored schema has already been checked against the declared one.
-_CHECKED: set[str] = set()
-
-
 def check_stored_schema(spark: SparkSession, path: str, declared, fmt: str = "parquet") -> None:
     """Fail if the stored table lacks a declared column or stores it with another type.
 
     Reading with a declared schema would otherwise turn a missing column into nulls silently.
-    The check reads one file footer and runs once per path and process.
+    The check reads one file footer each time, as the daily load replaces these tables.
     """
-    if path in _CHECKED:
-        return
     stored = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     problems = [
         f"{f.name} ({'missing' if f.name not in stored else stored[f.name].simpleString()})"
@@ -53,15 +47,14 @@ def check_stored_schema(spark: SparkSession, path: str, declared, fmt: str = "pa
     ]
     if problems:
         raise ValueError(f"{path}: columns differ from the declared schema: {problems}")
-    _CHECKED.add(path)
 
 
 @dataclass
 class RawTables:
     """Lazy handles on the nine raw tables of one folder.
 
-    Tables are read with their declared schemas (columns bind by name), after a one-time check
-    per path that the stored columns and types match. Each table is one DataFrame per
+    Tables are read with their declared schemas (columns bind by name), after a check
+    that the stored columns and types match. Each table is one DataFrame per
     instance, so a plan that uses a table twice scans the same relation and Spark can reuse
     its exchanges.
     """

@@ -117,14 +117,14 @@ def delay_by_state_stream(orders: DataFrame, stg_customers: DataFrame) -> DataFr
 
     Each delivered order with both times yields a (state, order, 'all') fact and, when late, a
     (state, order, 'delayed') fact. De-duplicating the facts in state makes the counts those of
-    distinct orders, so repeated and re-sent rows never count twice.
+    distinct orders, so repeated and re-sent rows never count twice. Orders without an id are not
+    counted, but their state still gets a row.
     """
     staged = rename_orders(orders)
     kept = staged.where(
         (F.col("order_status") == F.lit("delivered"))
         & F.col("delivered_at").isNotNull()
         & F.col("estimated_delivery_at").isNotNull()
-        & F.col("order_id").isNotNull()
     )
     states = stg_customers.select("customer_id", F.col("state").alias("customer_state"))
     facts = kept.join(states, "customer_id", "left").select(
@@ -141,8 +141,8 @@ def delay_by_state_stream(orders: DataFrame, stg_customers: DataFrame) -> DataFr
         facts.dropDuplicates(["customer_state", "order_id", "kind"])
         .groupBy("customer_state")
         .agg(
-            F.count_if(F.col("kind") == "all").alias("orders"),
-            F.count_if(F.col("kind") == "delayed").alias("delayed_orders"),
+            F.count_if((F.col("kind") == "all") & F.col("order_id").isNotNull()).alias("orders"),
+            F.count_if((F.col("kind") == "delayed") & F.col("order_id").isNotNull()).alias("delayed_orders"),
         )
     )
     return counts.select(
