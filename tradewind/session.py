@@ -7,6 +7,7 @@ executor never loses a written step.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,17 +57,15 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be shared storage on a cluster.
 
-    Without one, a folder under the user's home on the default file system is used (the
-    cluster's shared file system when there is one).
+    Without one, a session on a single machine uses that machine's temporary folder. On a cluster
+    each executor would write to its own disk there, so the job fails with a message instead.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        jvm = spark.sparkContext._jvm
-        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-        configured = f"{fs.getHomeDirectory().toString()}/tradewind-work"
-    return configured.rstrip("/")
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"file://{tempfile.gettempdir()}/tradewind-work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
