@@ -149,7 +149,10 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their columns as they came."""
-    return measure_quality(docs, text_col, rules).where("passes").select("row.*")
+    # A filter on the verdict alone would be pushed below the measures and compute each several times;
+    # Spark leaves filters above a row number.
+    judged = measure_quality(docs, text_col, rules).withColumn("number", F.monotonically_increasing_id())
+    return judged.where("passes and number >= 0").select("row.*")
 
 
 def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
