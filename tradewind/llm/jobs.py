@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import jaccard_join, language_id, mixing, packing, quality_rules, sharding, suffix_dedup, topk_search, warc
+from tradewind.llm import jaccard_join, language_id, licenses, mixing, packing, quality_rules, sharding, suffix_dedup, topk_search, warc
 from tradewind.llm.tables import read_table
 
 
@@ -21,6 +21,11 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify_languages(read_table(spark, tables_dir, "documents"))
 
 
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a known license's text or notice, with the license."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut byte passages that occur more than once and list what is left of each document."""
     return suffix_dedup.repeat_report(read_table(spark, tables_dir, "documents"))
