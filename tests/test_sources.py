@@ -157,6 +157,10 @@ def test_glob_landing_files_and_single_line_tables(spark, scratch):
         assert tables[name].count() == source.table(name).count()
     with pytest.raises(FileNotFoundError):
         landing.read_landing_tables(spark, folder, dict(files, raw_sellers="sellers-*.csv"))
+    _write(os.path.join(folder, "raw_orders-z.csv"), "order_id,customer\n")
+    with pytest.raises(ValueError, match="raw_orders-z.csv"):
+        landing.load_raw_tables(spark, folder, os.path.join(scratch, "untouched"), files)
+    assert not os.path.exists(os.path.join(scratch, "untouched"))
 
 
 def test_stored_schema_mismatch_is_reported(spark, scratch):

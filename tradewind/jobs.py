@@ -9,10 +9,13 @@ the session's shared checkpoint folder) before returning a reader of the result.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import profiling, quality, rollups, staging
-from tradewind.plans import clustering, exploration, marts, refresh, reports
+from tradewind.plans import clustering, exploration, marts, persons, refresh, reports
 from tradewind.session import new_work_dir
 from tradewind.sources.tables import RawTables, materialize, write_parquet, write_shared
 from tradewind.streaming import ingest
@@ -65,9 +68,10 @@ def stg_category_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stg_category_translation(raw_tables(spark, tables_dir).category_translation)
 
 
-def staged_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    raw = raw_tables(spark, tables_dir)
-    return staging.stage_all(raw.all())
+def staged_models(
+    spark: SparkSession, tables_dir: str, names: Iterable[str] = staging.STAGING_MODELS
+) -> dict[str, DataFrame]:
+    return staging.stage_models(raw_tables(spark, tables_dir).table, names)
 
 
 # --- rollups and marts ------------------------------------------------------------------
@@ -304,19 +308,32 @@ def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten checks, written as a table under the shared work folder and read back."""
-    report = quality.quality_report(staged_models(spark, tables_dir))
+    names = quality.checked_models(quality.NOT_NULL_CHECKS + quality.UNIQUE_CHECKS)
+    report = quality.quality_report(staged_models(spark, tables_dir, names))
     return write_parquet(report, new_work_dir(spark, "quality_report"))
 
 
 def null_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows failing a not-null check, written as a quarantine table and read back."""
-    rows = quality.null_key_rows(staged_models(spark, tables_dir))
+    names = quality.checked_models(quality.NOT_NULL_CHECKS)
+    rows = quality.null_key_rows(staged_models(spark, tables_dir, names))
     return write_parquet(rows, new_work_dir(spark, "null_key_rows"))
 
 
+def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link between staging models, the rows whose key has no partner."""
+    return quality.unmatched_keys(staged_models(spark, tables_dir))
+
+
+def review_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share, length and scores of review comments per product category."""
+    stg = staged_models(spark, tables_dir, ["stg_order_reviews", "stg_order_items", "stg_products"])
+    return reports.review_text_quality(*stg.values())
+
+
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values held by more than one staged row, for the uniqueness checks."""
-    return quality.conflicting_keys(staged_models(spark, tables_dir))
+    return quality.conflicting_keys(staged_models(spark, tables_dir, quality.checked_models(quality.UNIQUE_CHECKS)))
 
 
 def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +345,7 @@ def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the nine raw tables and the eight staging models."""
     raw = raw_tables(spark, tables_dir).all()
-    return profiling.row_counts({**raw, **staging.stage_all(raw)})
+    return profiling.row_counts({**raw, **staging.stage_models(raw.get)})
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +437,27 @@ def clusters_vs_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.clusters_vs_rules(_segments(raw), _clusters(raw))
 
 
+# --- persons over time ------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons who buy again, per month of their first purchase and months since."""
+    raw = raw_tables(spark, tables_dir)
+    return persons.cohort_retention(staging.stg_orders(raw.orders), staging.stg_customers(raw.customers))
+
+
+def segment_transition(
+    spark: SparkSession,
+    tables_dir: str,
+    earlier: dt.datetime = dt.datetime(2018, 8, 1),
+    later: dt.datetime = dt.datetime(2018, 8, 2),
+) -> DataFrame:
+    """Persons who moved between segments from one refresh to a later one, by what was known then."""
+    raw = raw_tables(spark, tables_dir)
+    snapshot = lambda cutoff: _segments(raw.with_table("raw_orders", persons.orders_before(raw.orders, cutoff)))
+    return persons.segment_transition(snapshot(earlier), snapshot(later))
+
+
 # --- table writes -----------------------------------------------------------------------
 
 
@@ -431,7 +469,7 @@ def stage_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the raw tables, then write the four marts from them; rows written per mart."""
     staging_dir = new_work_dir(spark, "staging")
-    refresh.stage_all_models(spark, tables_dir, staging_dir)
+    refresh.stage_all_models(spark, tables_dir, staging_dir, refresh.MART_SOURCES)
     return refresh.build_marts(spark, staging_dir, new_work_dir(spark, "marts"))
 
 

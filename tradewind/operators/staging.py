@@ -9,6 +9,8 @@ over all partitions, and partial aggregation drops repeats before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,6 @@ STAGING_MODELS = {
 }
 
 
-def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Build every staging model from a mapping of raw table name to DataFrame."""
-    return {name: fn(raw[source]) for name, (source, fn) in STAGING_MODELS.items()}
+def stage_models(read_raw: Callable[[str], DataFrame], names: Iterable[str] = STAGING_MODELS) -> dict[str, DataFrame]:
+    """Build the named staging models, calling ``read_raw`` for the raw tables they need."""
+    return {name: STAGING_MODELS[name][1](read_raw(STAGING_MODELS[name][0])) for name in names}

@@ -9,18 +9,21 @@ from the landing files.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import quality
-from tradewind.operators.staging import STAGING_MODELS
+from tradewind.operators.staging import STAGING_MODELS, stage_models
 from tradewind.plans import marts
 from tradewind.sources.jdbc import jdbc_overwrite
 from tradewind.sources.landing import load_raw_tables
 from tradewind.sources.schemas import RAW_SCHEMAS
 
+# The staging models that the marts are built from.
+MART_SOURCES = ("stg_orders", "stg_customers", "stg_order_payments", "stg_order_items", "stg_sellers")
 MART_NAMES = ("mart_orders", "mart_rfm", "mart_customer_segments", "mart_delivery_analysis")
 
 
@@ -47,19 +50,18 @@ def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
     return {name: spark.read.parquet(_path(folder, name)) for name in names}
 
 
-def stage_all_models(spark: SparkSession, raw_dir: str, staging_dir: str) -> DataFrame:
-    """Write the eight staging models from the raw tables; one row per model with its rows."""
-    raw = read_tables(spark, raw_dir, [source for source, _ in STAGING_MODELS.values()])
-    written = {
-        name: write_table(fn(raw[source]), staging_dir, name)
-        for name, (source, fn) in STAGING_MODELS.items()
-    }
+def stage_all_models(
+    spark: SparkSession, raw_dir: str, staging_dir: str, names: Iterable[str] = STAGING_MODELS
+) -> DataFrame:
+    """Write the staging models (all eight, or those named); one row per model with its rows."""
+    models = stage_models(lambda table: spark.read.parquet(_path(raw_dir, table)), names)
+    written = {name: write_table(df, staging_dir, name) for name, df in models.items()}
     return _count_rows(written, "model")
 
 
 def build_marts(spark: SparkSession, staging_dir: str, marts_dir: str) -> DataFrame:
     """Write the four marts from the staging tables; one row per mart with its rows."""
-    stg = read_tables(spark, staging_dir, STAGING_MODELS)
+    stg = read_tables(spark, staging_dir, MART_SOURCES)
     orders = write_table(
         marts.mart_orders(
             stg["stg_orders"],

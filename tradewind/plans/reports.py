@@ -144,17 +144,15 @@ def seller_scorecard(
 ) -> DataFrame:
     """Per seller: items, orders, revenue, delivered and delayed orders, mean review score.
 
-    Order flags and review sums are first reduced to one row per order, then joined to the
-    distinct (seller, order) pairs, so no seller's rows are ever gathered in one place.
+    Items are reduced to one row per seller and order, order flags and reviews to one per order, before
+    they are joined, so no seller's rows are ever gathered in one place and items are read once. Items
+    without an order id count as items only.
     """
-    items = stg_order_items.where(F.col("seller_id").isNotNull())
-    item_totals = items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").alias("revenue"),
+    seller_orders = (
+        stg_order_items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("order_items"), F.sum("price").alias("order_revenue"))
     )
-    seller_orders = items.select("seller_id", "order_id").where(
-        F.col("order_id").isNotNull()
-    ).distinct()
     flags = mart.groupBy("order_id").agg(
         F.max(delivered_with_time(mart)).alias("delivered"),
         F.max("is_delayed").alias("delayed"),
@@ -163,28 +161,46 @@ def seller_scorecard(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_count"),
     )
-    per_seller = (
+    return (
         seller_orders.join(flags, "order_id", "left")
         .join(reviews, "order_id", "left")
         .groupBy("seller_id")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count(F.when(F.col("delivered"), 1)).alias("delivered_orders"),
-            F.count(F.when(F.col("delayed"), 1)).alias("delayed_orders"),
-            F.sum("score_sum").alias("score_sum"),
-            F.sum("score_count").alias("score_count"),
+            F.sum("order_items").alias("items"),
+            F.count("order_id").alias("orders"),
+            F.sum("order_revenue").cast("decimal(28,2)").alias("revenue"),
+            F.count_if("delivered").alias("delivered_orders"),
+            F.count_if("delayed").alias("delayed_orders"),
+            F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_count")).alias("mean_review_score"),
         )
     )
-    return item_totals.join(per_seller, "seller_id", "left").select(
-        "seller_id",
-        "items",
-        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
-        "revenue",
-        F.coalesce(F.col("delivered_orders"), F.lit(0)).alias("delivered_orders"),
-        F.coalesce(F.col("delayed_orders"), F.lit(0)).alias("delayed_orders"),
-        F.try_divide(F.col("score_sum").cast("double"), F.col("score_count")).alias(
-            "mean_review_score"
-        ),
+
+
+def review_text_quality(
+    stg_order_reviews: DataFrame, stg_order_items: DataFrame, stg_products: DataFrame
+) -> DataFrame:
+    """Per product category: reviews, those with a comment, the comments' mean length, mean score.
+
+    A review counts once in each category of its order's items, and in the null category if it has
+    none. A comment of white space only, no-break spaces included, is no comment.
+    """
+    categories = (
+        stg_order_items.select("order_id", "product_id")
+        .join(stg_products.select("product_id", "category_name"), "product_id", "left")
+        .select("order_id", "category_name")
+        .distinct()
+    )
+    has_comment = F.col("comment_message").rlike(r"\P{IsWhite_Space}")
+    return (
+        stg_order_reviews.join(categories, "order_id", "left")
+        .groupBy("category_name")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if(has_comment).alias("commented"),
+            (F.count_if(has_comment) / F.count(F.lit(1))).alias("comment_share"),
+            F.avg(F.when(has_comment, F.length("comment_message"))).alias("mean_comment_length"),
+            F.avg("review_score").alias("mean_score"),
+        )
     )
 
 
@@ -267,9 +283,7 @@ def installments_by_payment_type(stg_order_payments: DataFrame) -> DataFrame:
 def top_sellers_by_revenue(stg_order_items: DataFrame, top: int = 10) -> DataFrame:
     """Sellers ranked by item revenue, every seller with rank at most ``top`` (ties kept).
 
-    No global sort or single-partition window over all sellers: a distributed top-``top``
-    gives the cut value, the sellers at or above it are kept, and ranks come from the at most
-    ``top`` distinct revenue values above the cut.
+    Spark applies the rank limit within each partition first, so only leading sellers are moved.
     """
     revenue = (
         stg_order_items.where(F.col("seller_id").isNotNull())
@@ -277,17 +291,8 @@ def top_sellers_by_revenue(stg_order_items: DataFrame, top: int = 10) -> DataFra
         .agg(F.sum("price").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
-    cut = revenue.orderBy(F.col("revenue").desc()).limit(top).agg(F.min("revenue")).scalar()
-    kept = revenue.where(F.col("revenue") >= cut)
-    levels = kept.groupBy("revenue").agg(F.count(F.lit(1)).alias("sellers"))
-    higher = Window.orderBy(F.col("revenue").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = levels.select(
-        "revenue",
-        (F.coalesce(F.sum("sellers").over(higher), F.lit(0)) + 1).cast("int").alias("rank"),
-    )
-    return kept.join(F.broadcast(ranks), "revenue").select("seller_id", "revenue", "rank")
+    ranked = revenue.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc())))
+    return ranked.where(F.col("rank") <= top)
 
 
 def product_dimension_profile(stg_products: DataFrame) -> DataFrame:

@@ -75,6 +75,10 @@ class RawTables:
             )
         return self._frames[name]
 
+    def with_table(self, name: str, df: DataFrame) -> RawTables:
+        """The same tables, but ``df`` in place of the stored table ``name``."""
+        return RawTables(self.spark, self.folder, self.fmt, {**self._frames, name: df})
+
     @property
     def orders(self) -> DataFrame:
         return self.table("raw_orders")
