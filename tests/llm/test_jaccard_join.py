@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from tests.llm.helpers import documents, words
-from tradewind.llm.jaccard_join import components, keep_one_per_group, signatures, similarity_groups
+from tradewind.llm.jaccard_join import bitmap_distance, full_bitmap, components, keep_one_per_group, signatures, similarity_groups
 
 
 def lower(text):
@@ -89,3 +89,13 @@ def test_one_document_stays_and_columns_are_kept(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 6]
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_bitmaps_never_exceed_the_distance_of_the_sets():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 500, 1000, 5000):
+        x = np.unique(rng.integers(0, 2**63, n, np.uint64))
+        y = np.unique(np.concatenate([x[n // 10 :], rng.integers(0, 2**63, n // 3, np.uint64)]))
+        assert bitmap_distance(full_bitmap(x), full_bitmap(y)) <= len(np.setxor1d(x, y))
+    other = np.unique(rng.integers(0, 2**63, 5000, np.uint64))
+    assert bitmap_distance(full_bitmap(x), full_bitmap(other)) > 0.2 * (len(x) + len(other))

@@ -59,11 +59,24 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles & np.uint64(511)).astype(np.intp), minlength=512) & 1
+def _bitmap(shingles: np.ndarray, bits: int = 512) -> np.ndarray:
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.intp), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def full_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap with at least one bit for each shingle, so that long sets can be told apart too."""
+    return _bitmap(shingles, max(512, 1 << len(shingles).bit_length())).tobytes()
+
+
+def bitmap_distance(x: bytes, y: bytes) -> int:
+    """Bits in which two full bitmaps differ, the longer one folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+
+
 def _may_be_similar(x: str, y: str, threshold: Fraction) -> Column:
     """Whether the bitmaps and sizes of two aliased rows leave room for a link."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -149,8 +162,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, threshold: Fraction
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+            found = [shingle_set(t.as_py(), words) for t in batch.column("text")]
+            columns = [pa.array([len(s) for s in found], pa.int64()), pa.array([full_bitmap(s) for s in found], pa.binary())]
+            columns = [batch.column("doc_id"), *columns, pa.array([s.tobytes() for s in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "bitmap", "shingles"])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n", "m", "x", "y")), strict=True):
+                most = (threshold.denominator - threshold.numerator) * (n + m)
+                keep.append(bitmap_distance(x, y) * (threshold.denominator + threshold.numerator) <= most)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +184,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, threshold: Fraction
                 keep.append(both * threshold.denominator >= threshold.numerator * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    known = stored(texts.mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    known = stored(texts.mapInArrow(sets, "doc_id long, n long, bitmap binary, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    # Full sets are moved only for pairs that their much smaller bitmaps leave open.
+    bitmaps, known = known.select("doc_id", "n", "bitmap"), known.select("doc_id", "shingles")
+    both = pairs.join(bitmaps.toDF("a", "n", "x"), "a").join(bitmaps.toDF("b", "m", "y"), "b")
+    pairs = stored(both.select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a long, b long"), "near-pairs")
     both = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
