@@ -76,6 +76,20 @@ def test_similar_sets_share_a_signature():
             assert len(np.intersect1d(signatures(x, frequent, limit), signatures(y, frequent, limit)))
 
 
+def test_long_sets_share_signatures_only_if_similar():
+    rng = np.random.default_rng(5)
+    universe = np.unique(rng.integers(1, 1 << 62, 40_000).astype(np.uint64))
+    none, limit = universe[:0], Fraction("0.9")
+    for size in (1700, 1800, 1830, 1900, 2020, 2040, 5000):
+        x = np.sort(rng.choice(universe, size, replace=False))
+        shorter = np.sort(rng.choice(x, size - size // 10, replace=False))
+        longer = np.union1d(x, universe[~np.isin(universe, x)][: size // 9])
+        for y in (shorter, longer):
+            assert len(np.intersect1d(signatures(x, none, limit), signatures(y, none, limit)))
+    x, y = (np.sort(rng.choice(universe, 5000, replace=False)) for _ in range(2))
+    assert len(np.intersect1d(x, y)) > 400 and len(np.intersect1d(signatures(x, none, limit), signatures(y, none, limit))) <= 5
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(0).sample(range(60), 60)
     links = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(100, 101)], "a long, b long")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from math import floor
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ COMBINED = 3
 FREQUENT_SHARE, FREQUENT_LEAST = 0.0005, 4
 # 512 parity bits of a set, as eight longs.
 BITS = [f"bits{i}" for i in range(8)]
+# Unlike sets differ in about 256 of the bits, hardly ever in fewer than this.
+BITMAP_REACH = 192
 NEAREST = 4
 
 
@@ -116,9 +118,27 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, threshold: Fraction)
     shingle than that, one is shared. If only r are rare and all are lacking, each further one lacking
     breaks three runs of frequent neighbours. A shingle that only the other set has breaks two, but allows
     ``threshold`` fewer to be lacking; from 2/3 on the first case is the worst. One more run is shared.
+
+    Long sets share single shingles by chance, and short bitmaps cannot tell them apart. They combine all
+    of their shingles; those that can be similar to a shorter set make its kind of signature as well.
     """
     at = np.searchsorted(frequent, shingles)
     often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
+    if not _is_long(len(shingles), threshold):
+        return _class_signatures(shingles, often, threshold)
+    combined = _class_signatures(shingles, np.ones(len(shingles), bool), threshold)
+    if _is_long(ceil(threshold * len(shingles)), threshold):
+        return combined
+    return np.union1d(combined, _class_signatures(shingles, often, threshold))
+
+
+def _is_long(n: int, threshold: Fraction) -> bool:
+    """Whether two sets of n shingles may be similar though their bitmaps differ nearly as much as any two."""
+    return 2 * n * (1 - threshold) > BITMAP_REACH * (1 + threshold)
+
+
+def _class_signatures(shingles: np.ndarray, often: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The signatures of a set whose shingles are marked as frequent or rare."""
     rare, often = shingles[~often], shingles[often]
     errors = (1 - threshold) * len(shingles)
     singles = rare[: floor(errors) + 1]
