@@ -250,7 +250,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     drawn = F.struct(F.xxhash64("signature", "set_id"), "set_id", "n")
     rows = rows.withColumn("low", F.min(drawn).over(of_signature)).withColumn("high", F.max(drawn).over(of_signature))
     shared = stored(
-        rows.where("low != high").select("signature", "set_id", "n", F.col("low.set_id").alias("with_id"), F.col("low.n").alias("with_n")),
+        rows.where("low != high").select("signature", "set_id", "n", F.col("low.set_id").alias("with_id"), F.col("low.n").alias("with_n")).distinct(),
         "shared-signatures",
     )
     pairs = shared.where("set_id != with_id or n != with_n").select("set_id", "n", "with_id", "with_n").distinct()
@@ -267,7 +267,9 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     placed = stored(placed, "placed-nodes")
     members = shared.select("signature", "set_id", "n").join(with_small_side(placed, nodes.count()), ["set_id", "n"])
     apart = members.withColumn("low", F.min("root").over(of_signature)).withColumn("high", F.max("root").over(of_signature))
-    apart = apart.where("low != high").select("signature", "node", "n", "root")
+    # Two texts may share thousands of signatures. All with the same members count as one, so that a pair is not made for each.
+    apart = apart.withColumn("members", F.bit_xor(F.xxhash64("node")).over(of_signature)).where("low != high")
+    apart = apart.select(F.col("members").alias("signature"), "node", "n", "root").distinct()
     apart = stored(apart.join(node_table.select("node", *BITS), "node"), "open-signatures")
     still_open = (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", limit)
     open_pairs = apart.alias("x").join(apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & still_open)
