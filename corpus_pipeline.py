@@ -25,8 +25,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere too; documents stay with the rest."""
-    cut = suffix_dedup.keep_unrepeated_text(docs)
+    """Cut passages of over 50 words, or of 400 bytes or more, that occur elsewhere too; documents stay with the rest."""
+    cut = suffix_dedup.keep_unrepeated_text(docs, words=51)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

@@ -71,3 +71,18 @@ def test_repeated_rows_and_clashing_columns(spark):
     left = keep_unrepeated_text(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, ""), (1, ""), (2, "zz"), (3, "other")]
+
+
+def test_repeated_passages_of_short_words(spark):
+    rng = random.Random(4)
+    some = lambda n: ["".join(rng.choices("abcdefgh漢", k=rng.randrange(3, 6))) for _ in range(n)]
+    passage, shorter, tiny = some(51), some(50), list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY")
+    given = []
+    for shared in (passage, passage, shorter, shorter, tiny, tiny):
+        given.append((some(7), shared, some(9)))
+    rows = [(i, " ".join(a + b + c), None) for i, (a, b, c) in enumerate(given)]
+    rows[1] = (1, rows[1][1].replace(" ", "\n"), None)
+    assert max(len(" ".join(b).encode()) for _, b, _ in given) < 400
+    left = {r.doc_id: r.text.split() for r in keep_unrepeated_text(documents(spark, rows), words=51).collect()}
+    for i, (a, b, c) in enumerate(given):
+        assert left[i] == (a + b + c if b is shorter else a + c), i

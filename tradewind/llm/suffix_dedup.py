@@ -8,6 +8,9 @@ suffix array by Larsson-Sadakane refinement and its common prefixes by Kasai's r
 text than a shard is spread over several; these put their strings' hashes in order, and binary search in
 the merged lists finds the strings that several shards hold.
 
+Passages can also be found by their number of words, however few bytes these have: each word becomes a
+code of ``CODE`` bytes, and the same search runs over the codes. White space between words does not count there.
+
 Defined results for odd input: null and empty texts have no bytes; texts shorter than ``length`` stay
 whole; repeated rows are copies and lose everything that is long enough; an empty table gives no rows;
 further columns are kept, whatever their names.
@@ -31,6 +34,8 @@ LENGTH = 400
 GRAM = 32
 PIECE = 1 << 19
 SHARD_BYTES = 1 << 19
+CODE = 4
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -297,6 +302,33 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 
 
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-last byte of each word of a text."""
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
+def word_codes(data: np.ndarray) -> bytes:
+    """``CODE`` bytes for each word: the upper half of a 64-bit polynomial over its bytes."""
+    begins, ends = word_places(data)
+    factor = 0x9E3779B97F4A7C15
+    powers = lambda x: np.cumprod(np.append(np.uint64(1), np.full(len(data), x, np.uint64)), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(factor)[:-1], dtype=np.uint64))
+    # Dividing by the factor's power at a word's begin makes equal words equal wherever they stand.
+    values = (sums[ends] - sums[begins]) * powers(pow(factor, -1, 1 << 64))[begins]
+    return (values >> np.uint64(32)).astype("<u4").tobytes()
+
+
+def _coded(texts: DataFrame) -> DataFrame:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [word_codes(np.frombuffer(text.as_buffer(), np.uint8)) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(codes, pa.binary())], ["key", "text"])
+
+    return texts.mapInArrow(code, "key long, text binary")
+
+
 def _joined(spans: list[dict]) -> list[list[int]]:
     out: list[list[int]] = []
     for span in spans:
@@ -307,29 +339,44 @@ def _joined(spans: list[dict]) -> list[list[int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per row of ``docs`` (``doc_id, text, ...``): ``row``, the ``kept`` bytes, ``n_bytes`` and removed ``spans``."""
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+    """Per row of ``docs`` (``doc_id, text, ...``): ``row``, the ``kept`` bytes, ``n_bytes`` and removed ``spans``.
+
+    With ``words``, repeated passages of so many words go too, also those of fewer than ``length`` bytes.
+    """
     everything = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select(everything, F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    spans = stored(repeated_spans(keyed.select("key", "text"), length), "repeated-spans")
+    texts = keyed.select("key", "text")
+    spans = stored(repeated_spans(texts, length), "repeated-spans")
+    if words is None:
+        spans = spans.withColumn("coded", F.lit(None).cast(spans.schema["spans"].dataType))
+    else:
+        # So many words have at least one byte each and one between them.
+        coded = repeated_spans(_coded(texts.where(F.octet_length("text") >= 2 * words - 1)), CODE * words)
+        spans = spans.join(stored(coded.withColumnRenamed("spans", "coded"), "repeated-words"), "key", "full")
 
     @F.pandas_udf("kept binary, spans array<struct<begin: long, end: long>>")
-    def cut(texts, found):
+    def cut(texts, found, coded):
         kept, removed = [], []
-        for text, spans in zip(texts, found, strict=True):
+        for text, spans, runs in zip(texts, found, coded, strict=True):
             raw = text.encode()
-            joined = _joined([] if spans is None else spans)
+            spans = [] if spans is None else list(spans)
+            if runs is not None:
+                first, last = word_places(np.frombuffer(raw, np.uint8))
+                spans += [{"begin": int(first[-(-r["begin"] // CODE)]), "end": int(last[r["end"] // CODE - 1])} for r in runs]
+                spans.sort(key=lambda span: span["begin"])
+            joined = _joined(spans)
             begins, ends = [0, *(b for _, b in joined)], [*(a for a, _ in joined), len(raw)]
             kept.append(b"".join(raw[a:b] for a, b in zip(begins, ends, strict=True)))
             removed.append([{"begin": a, "end": b} for a, b in joined])
         return pd.DataFrame({"kept": kept, "spans": removed})
 
     joined = keyed.join(spans, "key", "left")
-    return joined.select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans").alias("cut")).select("row", "n_bytes", "cut.*")
+    return joined.select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans", "coded").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
-def keep_unrepeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def keep_unrepeated_text(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with every repeated passage cut from ``text``; a character cut in two goes whole."""
 
     @F.pandas_udf("string")
@@ -337,7 +384,7 @@ def keep_unrepeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return kept.map(lambda raw: bytes(raw).decode(errors="ignore"))
 
     cut = F.when(F.size("spans") > 0, decode("kept")).otherwise(F.col("row.text"))
-    return remove_repeats(docs, length).select(*[(cut if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return remove_repeats(docs, length, words).select(*[(cut if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
