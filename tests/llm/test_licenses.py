@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from tests.llm.helpers import documents
 from tradewind.llm.license_texts import LICENSE_TEXTS
@@ -11,6 +12,28 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
 
 
+def places(text):
+    w = [x for x in re.split(r"[\W_]+", (text or "").lower()) if x]
+    return Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1)))
+
+
+def belongs_to_other(text, license_id, template, templates, threshold):
+    """Whether a similar template of another license explains all that the text holds of this one."""
+    held, wanted = places(text), shingles(template)
+    for other_id, other in templates:
+        rival = shingles(other)
+        if other_id == license_id or len(wanted & rival) < threshold * len(wanted) or wanted == rival:
+            continue
+        if wanted - rival:
+            if not (wanted - rival) & held.keys():
+                return True
+        else:
+            copies = sum(held[x] for x in wanted) / places(template).total()
+            if copies - sum(held[x] for x in rival - wanted) / len(rival - wanted) < 0.5:
+                return True
+    return False
+
+
 def expected(docs, templates, threshold=0.8):
     """Compare every document with every template."""
     found = {}
@@ -23,7 +46,7 @@ def expected(docs, templates, threshold=0.8):
                 continue
             (one, *_) = wanted
             share = len(wanted & held) / len(wanted) if len(one) == 5 else float(f" {' '.join(one)} " in words)
-            if share >= threshold:
+            if share >= threshold and not belongs_to_other(text, license_id, template, templates, threshold):
                 found[doc_id, license_id] = max(share, found.get((doc_id, license_id), 0))
     return found
 
@@ -51,6 +74,36 @@ def test_matches_comparison_with_every_template(spark):
     assert len(got) > 40
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    line = "This work is licensed under the GNU General Public License, version {}."
+    bsd2 = next(text for name, text in LICENSE_TEXTS if name == "BSD-2-Clause")
+    bsd3 = bsd2 + (
+        " 3. Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    cases = [
+        (gnu.format("program", "General", 1), set()),
+        (gnu.format("program", "General", 2), {"GPL-2.0"}),
+        (gnu.format("program", "General", 3), {"GPL-3.0"}),
+        (gnu.format("library", "Lesser General", 2.1), {"LGPL-2.1"}),
+        (gnu.format("program", "Lesser General", 3), {"LGPL-3.0"}),
+        (gnu.format("program", "Affero General", 3), {"AGPL-3.0"}),
+        (line.format(2), {"GPL-2.0"}),
+        (line.format(3), {"GPL-3.0"}),
+        (line.format(2) + " " + line.format(3), {"GPL-2.0", "GPL-3.0"}),
+        (bsd2, {"BSD-2-Clause"}),
+        (bsd3, {"BSD-3-Clause"}),
+        (bsd3 + " Parts of it: " + bsd2, {"BSD-2-Clause", "BSD-3-Clause"}),
+    ]
+    got = scan_licenses(documents(spark, [(i, text, None) for i, (text, _) in enumerate(cases)])).collect()
+    for i, (text, names) in enumerate(cases):
+        assert {r.license_id for r in got if r.doc_id == i} == names, text
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     notice = "Released under the MIT License."
     docs = documents(spark, [(1, notice, "a"), (1, notice, "a"), (None, notice, None), (2, "nothing here", None)])

@@ -23,11 +23,29 @@ _APACHE_NOTICE = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
     "compliance with the License. You may obtain a copy of the License at"
 )
-_GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+_BSD_NAMES = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
+_BSD_AUTHOR = (
+    " 3. The name of the author may not be used to endorse or promote products derived from this software "
+    "without specific prior written permission."
+)
+_GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "Public License as published by the Free Software Foundation, either version {} of the License, "
     "or (at your option) any later version."
 )
+_GNU_LINE = "This work is licensed under the GNU {} Public License, version {}."
+_GNU_LICENSES = [
+    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+]
 _MPL_NOTICE = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
     "was not distributed with this file, You can obtain one at"
@@ -38,12 +56,14 @@ LICENSE_TEXTS = [
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-2-Clause", _BSD_CONDITIONS),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_AUTHOR),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", _GPL_NOTICE),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((name, _GNU_NOTICE.format(kind, *words)) for name, *words in _GNU_LICENSES for kind in ("program", "library")),
+    *((name, _GNU_LINE.format(*words)) for name, *words in _GNU_LICENSES),
     ("ISC", _ISC_GRANT),
     ("MIT", _MIT_GRANT),
     ("MIT", "Released under the MIT License."),

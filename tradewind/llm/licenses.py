@@ -7,6 +7,10 @@ enough, since unrelated texts hardly share five words in a row. Templates of few
 ``LONG`` are looked up by each shingle. A document then matches if it really holds
 at least ``threshold`` of the template's distinct shingles. Everything is built-in Spark expressions.
 
+Texts of different licenses can differ in a word, such as a version, or one can hold the other. A passage
+counts for the license that fits it best: a match must hold shingles that the similar template lacks. A
+template that lies wholly inside another must occur more often than what the other has besides.
+
 Case, punctuation and line breaks do not count, so notices in comments match too.
 
 Defined results for odd input: a null or empty text matches nothing, nor does an empty template; a text
@@ -72,16 +76,46 @@ def _single_shingles(short: list[int]) -> list[Column]:
     return [F.col(f"s{i}") for i in range(STRIDE)] + runs
 
 
+def _rivals(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of templates of different licenses where a text of the ``rival`` matches the ``template`` too.
+
+    ``own`` are the shingles that only the template has, ``beyond`` those that only the rival has.
+    """
+    one = shingles.select("license_id", "template", "n", "held", F.explode("held").alias("shingle"))
+    other = shingles.select(F.col("license_id").alias("other_id"), F.col("template").alias("rival"), F.col("held").alias("others"), F.explode("held").alias("shingle"))
+    alike = one.join(other, "shingle").where(~F.col("license_id").eqNullSafe(F.col("other_id")))
+    alike = alike.groupBy("template", "rival").agg(
+        F.count("*").alias("common"), F.first("n").alias("n"),
+        F.first(F.array_except("held", "others")).alias("own"), F.first(F.array_except("others", "held")).alias("beyond"),
+    )
+    return alike.where((F.col("common") / F.col("n") >= threshold) & (F.size("own") + F.size("beyond") > 0)).select("template", "rival", "own", "beyond")
+
+
+def _times(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, c: total + c["times"])
+
+
+def _better_fits(matches: DataFrame, found: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The ``matches`` (``doc_id, template``) whose passages all belong to a rival."""
+    others = found.select("doc_id", F.col("template").alias("rival"), F.col("counts").alias("others"))
+    pairs = matches.join(with_small_side(rivals, rivals.count()), "template").join(others, ["doc_id", "rival"], "left")
+    holds_own = F.exists("counts", lambda c: F.array_contains("own", c["shingle"]))
+    copies = _times(F.col("counts")) / F.col("n_places")
+    rival_copies = _times(F.filter("others", lambda c: F.array_contains("beyond", c["shingle"]))) / F.size("beyond")
+    belongs = F.when(F.size("own") > 0, ~holds_own).otherwise(copies - rival_copies < 0.5)
+    return pairs.where(belongs).select("doc_id", "template").distinct()
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold: float = 0.8) -> DataFrame:
-    """``doc_id``, ``license_id`` and ``containment`` (the best of the license's templates) per match.
+    """``doc_id``, ``license_id`` and ``containment`` (the best of the license's templates) per license that fits a passage best.
 
     ``templates`` has the columns ``license_id`` and ``text``.
     """
     spark = docs.sparkSession
     templates = known_licenses(spark) if templates is None else templates
-    named = templates.select("license_id", F.xxhash64("text").alias("template"), _words(F.col("text")).alias("words"))
+    named = templates.distinct().select("license_id", F.xxhash64("license_id", "text").alias("template"), _words(F.col("text")).alias("words"))
     known = _windows(named, stride=1)
-    shingles = known.groupBy("license_id", "template").agg(F.collect_set("s0").alias("held"), F.max(F.size("words")).alias("n_words"))
+    shingles = known.groupBy("license_id", "template").agg(F.collect_set("s0").alias("held"), F.max(F.size("words")).alias("n_words"), F.count("*").alias("n_places"))
     shingles = stored(shingles.withColumn("n", F.size("held")), "license-shingles")
     short = sorted(r.n_words for r in shingles.where(F.col("n_words") < SHINGLE).select("n_words").distinct().collect())
 
@@ -97,8 +131,14 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold
 
     wanted = docs.select("doc_id", "text").join(with_small_side(candidates, candidates.count()), "doc_id")
     wanted = _windows(wanted.select("doc_id", "template", _words(F.col("text")).alias("words")), STRIDE)
-    found = wanted.select("doc_id", "template", F.explode(F.array(*_single_shingles(short))).alias("shingle"))
-    contents = shingles.select("license_id", "template", "n", F.explode("held").alias("shingle"))
-    shared = found.join(with_small_side(contents, contents.count()), ["template", "shingle"]).distinct()
-    contained = shared.groupBy("doc_id", "license_id", "template", "n").agg((F.count("*") / F.col("n")).alias("containment"))
-    return contained.where(F.col("containment") >= threshold).groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"))
+    # Past the end of a text, a window repeats its first shingle.
+    found = wanted.select("doc_id", "template", F.explode(F.array_distinct(F.array(*_single_shingles(short)))).alias("shingle"))
+    contents = shingles.select("license_id", "template", "n", "n_places", F.explode("held").alias("shingle"))
+    shared = found.join(with_small_side(contents, contents.count()), ["template", "shingle"])
+    shared = shared.groupBy("doc_id", "license_id", "template", "n", "n_places", "shingle").agg(F.count("*").alias("times"))
+    found = shared.groupBy("doc_id", "license_id", "template", "n", "n_places").agg(F.collect_list(F.struct("shingle", "times")).alias("counts"))
+    found = stored(found.withColumn("containment", F.size("counts") / F.col("n")), "license-shares")
+    matches = found.where(F.col("containment") >= threshold)
+    rivals = stored(_rivals(shingles, threshold), "license-rivals")
+    best = matches.join(_better_fits(matches, found, rivals), ["doc_id", "template"], "left_anti")
+    return best.groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"))
