@@ -43,3 +43,10 @@ def test_filter_keeps_rows_and_clashing_columns(spark):
 def test_no_user_function_and_no_shuffle(spark):
     plan = quality_verdicts(documents(spark, [(1, GOOD, None)]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_long_books_are_kept(spark):
+    book = "\n".join(f"the story of w{'abcdefghij'[i % 10]}{i} and x{i}" for i in range(20_000))
+    docs = documents(spark, [(1, book, None)])
+    assert [(r.n_words, r.kept) for r in quality_verdicts(docs).collect()] == [(120_000, True)]
+    assert keep_good_documents(docs).count() == 1

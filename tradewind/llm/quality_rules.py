@@ -40,7 +40,7 @@ class Rule:
 
 # Thresholds for web prose. Ratios are per word or per non-blank line.
 RULES = (
-    Rule("n_words", low=50, high=100_000),
+    Rule("n_words", low=50),
     Rule("repeated_word_ratio", high=0.5),
     Rule("mean_word_chars", low=3, high=15),
     Rule("symbol_ratio", high=0.1),
