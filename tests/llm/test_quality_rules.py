@@ -1,7 +1,7 @@
 from collections import Counter
 
 from tests.llm.helpers import documents, words
-from tradewind.llm.quality_rules import keep_good_documents, quality_verdicts
+from tradewind.llm.quality_rules import keep_good_documents, measure_quality, quality_verdicts
 
 GOOD = " ".join(f"the word{'abcdefghij'[i % 10]}{'klmnopq'[i % 7]} of" for i in range(60)) + "\nand more"
 TEXTS = [
@@ -50,3 +50,13 @@ def test_long_books_are_kept(spark):
     docs = documents(spark, [(1, book, None)])
     assert [(r.n_words, r.kept) for r in quality_verdicts(docs).collect()] == [(120_000, True)]
     assert keep_good_documents(docs).count() == 1
+
+
+def test_repeated_lines_count_by_their_length(spark):
+    short, other = "read more here", "another line that is a good deal longer than the first of them"
+    unlike = "\n".join(f"{i} the {'abcdefghij'[i % 10] * 5}{i}" for i in range(30))
+    docs = documents(spark, [(1, f"{short}\n{GOOD.replace(chr(10), ' ')}\n{short}", None), (2, f"{unlike}\n" + f"{other}\n" * 8, None)])
+    measured = {r.row.doc_id: r.measures for r in measure_quality(docs).collect()}
+    assert measured[1].n_dup_lines == 1 and measured[2].n_dup_lines == 7
+    assert measured[2].duplicate_line_ratio == 7 * len(other) / (len(unlike.replace("\n", "")) + 8 * len(other))
+    assert {r.doc_id: r.kept for r in quality_verdicts(docs).collect()} == {1: True, 2: False}

@@ -38,7 +38,8 @@ class Rule:
     high: float = float("inf")
 
 
-# Thresholds for web prose. Ratios are per word or per non-blank line.
+# Thresholds for web prose. Ratios are per word or per non-blank line; repeated lines count by their characters,
+# so that a short line which occurs twice does not outweigh long paragraphs.
 RULES = (
     Rule("n_words", low=50),
     Rule("repeated_word_ratio", high=0.5),
@@ -84,6 +85,10 @@ def _covered_words(sorted_windows: Column) -> Column:
     return F.size(F.array_distinct(covered)).cast("long")
 
 
+def _total_length(lines: Column) -> Column:
+    return F.length(F.array_join(lines, "")).cast("long")
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
 
@@ -112,6 +117,8 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         _removed(text, SYMBOLS).alias("n_symbols"),
         (n_lines - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        _total_length(lines).alias("line_chars"),
+        _total_length(F.array_distinct(lines)).alias("distinct_line_chars"),
         _covered_words(F.col("windows")).alias("n_repeat_words"),
         F.size(stop_words).cast("long").alias("n_stop_words"),
         n_lines.cast("long").alias("n_lines"),
@@ -127,7 +134,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
             _ratio(F.col("word_chars"), n_words).alias("mean_word_chars"),
             _ratio(F.col("n_symbols"), n_words).alias("symbol_ratio"),
             _ratio(F.col("n_stop_words"), n_words).alias("stop_word_ratio"),
-            _ratio(F.col("n_dup_lines"), n_lines).alias("duplicate_line_ratio"),
+            _ratio(F.col("line_chars") - F.col("distinct_line_chars"), F.col("line_chars")).alias("duplicate_line_ratio"),
             _ratio(F.col("n_bullet_lines"), n_lines).alias("bullet_line_ratio"),
             _ratio(F.col("n_ellipsis_lines"), n_lines).alias("ellipsis_line_ratio"),
         ).alias("measures"),
