@@ -60,3 +60,11 @@ def test_repeated_lines_count_by_their_length(spark):
     assert measured[1].n_dup_lines == 1 and measured[2].n_dup_lines == 7
     assert measured[2].duplicate_line_ratio == 7 * len(other) / (len(unlike.replace("\n", "")) + 8 * len(other))
     assert {r.doc_id: r.kept for r in quality_verdicts(docs).collect()} == {1: True, 2: False}
+
+
+def test_stop_words_count_only_in_listed_languages(spark):
+    text = " ".join(f"слово{i} и ещё{i}" for i in range(60))
+    for lang, kept in (("'ru'", True), ("'en'", False), ("'de-AT'", False), ("string(null)", False)):
+        docs = documents(spark, [(1, text, None)], f"{lang} as lang")
+        assert [r.kept for r in quality_verdicts(docs).collect()] == [kept], lang
+        assert keep_good_documents(docs).count() == kept, lang

@@ -4,7 +4,8 @@ Each rule bounds one measure of the whole text. All measures are built-in Spark
 scan, measures and verdict run in one stage without a shuffle and without user functions.
 
 Defined results for odd input: a null or empty text has no words, every measure is 0 and it is
-rejected; repeated rows are judged alike, each by itself; further columns pass through untouched,
+rejected; a text in a language without listed stop words has no stop-word ratio, and that rule does not
+apply to it, while a text without a language is held to it; repeated rows are judged alike, each by itself; further columns pass through untouched,
 whatever their names; an empty table gives an empty result.
 """
 
@@ -20,7 +21,8 @@ from tradewind.llm.tables import SPACE_CLASS, words_of
 
 SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that for on with as are this be by or an was it not from at "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
@@ -101,8 +103,10 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     has_word = lambda line: line.rlike("[^\\x20\\x09-\\x0D]")
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    listed = F.coalesce(F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0)).isin("", *STOP_WORD_LANGUAGES), F.lit(True))
     split_up = (
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"), listed.alias("listed"))
         .withColumn("words", words_of(text))
         .withColumn("lines", F.filter(F.split(text, "\n"), has_word))
         .withColumn("hashes", _hashed_windows(F.col("words")))
@@ -113,6 +117,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
     stop_words = F.filter(words, lambda w: F.lower(w).isin(*dict.fromkeys(STOP_WORDS)))
     counted = split_up.select(
         "row",
+        "listed",
         F.size(words).cast("long").alias("n_words"),
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         _removed(text, SYMBOLS).alias("n_symbols"),
@@ -133,7 +138,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
             _ratio(F.col("n_repeat_words"), n_words).alias("repeated_word_ratio"),
             _ratio(F.col("word_chars"), n_words).alias("mean_word_chars"),
             _ratio(F.col("n_symbols"), n_words).alias("symbol_ratio"),
-            _ratio(F.col("n_stop_words"), n_words).alias("stop_word_ratio"),
+            F.when(F.col("listed"), _ratio(F.col("n_stop_words"), n_words)).alias("stop_word_ratio"),
             _ratio(F.col("line_chars") - F.col("distinct_line_chars"), F.col("line_chars")).alias("duplicate_line_ratio"),
             _ratio(F.col("n_bullet_lines"), n_lines).alias("bullet_line_ratio"),
             _ratio(F.col("n_ellipsis_lines"), n_lines).alias("ellipsis_line_ratio"),
@@ -143,14 +148,14 @@ def measure_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
 
 
 def passes(rules: tuple[Rule, ...]) -> Column:
-    """The threshold table as one boolean expression over ``measures``."""
+    """The threshold table as one boolean expression over ``measures``; rules on a missing measure do not apply."""
     bounds = [F.lit(True)]
     for rule in rules:
         value = F.col(f"measures.{rule.measure}")
         if rule.low != float("-inf"):
-            bounds.append(value >= rule.low)
+            bounds.append(F.coalesce(value >= rule.low, F.lit(True)))
         if rule.high != float("inf"):
-            bounds.append(value <= rule.high)
+            bounds.append(F.coalesce(value <= rule.high, F.lit(True)))
     return reduce(lambda a, b: a & b, bounds)
 
 
@@ -166,7 +171,7 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     """Per document: its counts, whether it is too short or too repetitive, and the verdict."""
     m = "measures."
     failed = (F.col(m + "n_words") < 50) | (100 * F.col(m + "n_repeat_words") > 50 * F.col(m + "n_words"))
-    return measure_quality(docs.select("doc_id", "text"), rules=rules).select(
+    return measure_quality(docs.select(*[c for c in docs.columns if c in ("doc_id", "text", "lang")]), rules=rules).select(
         F.col("row.doc_id").alias("doc_id"),
         *[F.col(m + c).alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"),
