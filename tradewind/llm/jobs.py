@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import jaccard_join, language_id, licenses, mixing, packing, quality_rules, sharding, suffix_dedup, topk_search, warc
+from tradewind.llm import (
+    jaccard_join,
+    language_id,
+    lexical_search,
+    licenses,
+    merkle,
+    mixing,
+    packing,
+    pii,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+    topk_search,
+    warc,
+)
 from tradewind.llm.tables import read_table
 
 
@@ -64,3 +78,18 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose how often each document is taken so that every source meets its token target."""
     return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and Merkle proof of every document, checked against a copy with some changed texts."""
+    return merkle.tamper_report(read_table(spark, tables_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The addresses, card and phone numbers in every document."""
+    return pii.personal_data_report(read_table(spark, tables_dir, "documents"))

@@ -37,3 +37,15 @@ def count_words(text: Column) -> Column:
 def with_small_side(df: DataFrame, rows: int, limit: int = 500_000) -> DataFrame:
     """Let a join broadcast ``df`` if its known row count is small; otherwise Spark plans the join."""
     return F.broadcast(df) if rows <= limit else df
+
+
+def beside_each(blocks: DataFrame, packs: DataFrame, n: int) -> DataFrame:
+    """Each of the ``n`` rows of ``blocks`` beside every row of the much smaller ``packs``.
+
+    The blocks are dealt out once by their number ``block``, and each task gets one copy of the packs. The work lies in
+    what follows, so the number of tasks depends on the blocks and not on their bytes.
+    """
+    tasks = max(1, min(n, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    dealt = blocks.withColumn("task", F.pmod("block", F.lit(tasks))).repartition(tasks, "task")
+    copies = packs.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))))
+    return dealt.join(copies.repartition(tasks, "task"), "task").drop("task")
