@@ -34,13 +34,25 @@ def texts(seed):
 
 
 def test_equals_brute_force(spark, monkeypatch):
-    for seed, shard in ((1, 2 << 20), (2, 3000)):
+    for seed, shard in ((1, 2 << 20), (2, 3000), (3, 500)):
         monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
         given = texts(seed)
         got = {r.doc_id: r for r in repeat_report(documents(spark, [(i, t, None) for i, t in enumerate(given)])).collect()}
         assert len(got) == len(given)
         for i, (size, removed, runs, kept) in enumerate(brute_force(given, 400)):
-            assert tuple(got[i]) == (i, size, removed, runs, hashlib.sha256(kept).hexdigest()), i
+            assert tuple(got[i])[:5] == (i, size, removed, runs, hashlib.sha256(kept).hexdigest()), i
+            assert got[i].text == (given[i] if not removed else kept.decode(errors="ignore")), i
+
+
+def test_texts_longer_than_a_piece(spark):
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    passage = some(1000)
+    # One copy lies across the border between two pieces; the last text repeats itself far away.
+    given = [some(suffix_dedup.PIECE - 500) + passage + some(5000), passage, some(900_000), passage[:600] + some(700_000) + passage[300:900]]
+    got = {r.doc_id: r for r in repeat_report(documents(spark, [(i, t, None) for i, t in enumerate(given)])).collect()}
+    assert [got[i].n_removed for i in range(4)] == [1000, 1000, 0, 1200]
+    assert got[0].text == given[0].replace(passage, "") and got[3].text == given[3][600:-600]
 
 
 def test_suffixes_are_sorted_with_their_common_prefixes():

@@ -5,8 +5,8 @@ all of them. Neighbouring strings with the same smallest 32-byte hash form a seg
 equal smallest hashes, so only segments that share this anchor can match, and most of a collection is
 never sorted. Segments are brought together by anchor into shards of bounded size. Each shard gets a
 suffix array by Larsson-Sadakane refinement and its common prefixes by Kasai's rule, in numpy. An anchor with more
-text than a shard is spread over several; these put their strings' hashes in order, and binary search in
-the merged lists finds the strings that several shards hold.
+text than a shard is spread over several; these deal out their strings' hashes by ranges, and binary search in
+the merged ranges finds the strings that several shards hold.
 
 Passages can also be found by their number of words, however few bytes these have: each word becomes a
 code of ``CODE`` bytes, and the same search runs over the codes. White space between words does not count there.
@@ -20,20 +20,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tradewind.llm.tables import stored
 
 LENGTH = 400
 GRAM = 32
-PIECE = 1 << 19
-SHARD_BYTES = 1 << 19
+PIECE = 1 << 18
+SHARD_BYTES = 1 << 18
+# So many shards' worth of hashes meet in one task when the shards of an anchor are merged.
+SHARDS_PER_RANGE = 8
 CODE = 4
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)
 
@@ -181,75 +186,93 @@ def repeated_strings(segments: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def _search_shards(live: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per segment a ``mask`` of repeated strings; of spread anchors also the hashes of all ``strings``."""
+    """Per anchor and shard, a row with the joined ``mask`` of its segments' repeated strings.
+
+    Where the anchor is spread over several shards, ``strings`` holds the hashes of all its strings here.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "digest", "mask", "shard", "strings"]
-        rows, held, group = [], 0, None
-
-        def shard() -> pa.RecordBatch:
-            masks = repeated_strings([r["bytes"] for r in rows], length) if rows else []
-            out = {name: [] for name in names}
-            for row, mask in zip(rows, masks, strict=True):
-                strings = window_hashes(np.frombuffer(row["bytes"], np.uint8), length).tobytes() if row["parts"] > 1 else None
-                mask = mask | (row["times"] > 1)
-                for name, value in zip(names, (row["anchor"], row["digest"], mask.astype(np.uint8).tobytes(), row["shard"], strings), strict=True):
-                    out[name].append(value)
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types, strict=True)], names)
+        rows, held, last = [], 0, None
+        group = itemgetter("anchor", "shard", "parts")
+
+        def shard() -> Iterator[pa.RecordBatch]:
+            masks = iter(repeated_strings([r["bytes"] for r in rows], length) if rows else [])
+            for (anchor, number, spread), members in groupby(rows, group):
+                members = list(members)
+                found = [mask | (row["times"] > 1) for row, mask in zip(members, masks, strict=False)]
+                strings = [window_hashes(np.frombuffer(row["bytes"], np.uint8), length) for row in members] if spread > 1 else None
+                numbers = [np.array([row["digest"] for row in members], np.int64), np.array([len(m) for m in found], np.int64)]
+                blobs = [*numbers, np.concatenate(found), None if strings is None else np.concatenate(strings)]
+                columns = [pa.array([x], pa.int64()) for x in (anchor, number, spread)]
+                columns += [pa.array([None if x is None else x.tobytes()], pa.binary()) for x in blobs]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "shard", "parts", "digests", "sizes", "mask", "strings"])
 
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                if held > SHARD_BYTES and (row["anchor"], row["shard"]) != group:
-                    yield shard()
+                if held > SHARD_BYTES and group(row) != last:
+                    yield from shard()
                     rows, held = [], 0
-                group = row["anchor"], row["shard"]
+                last = group(row)
                 rows.append(row)
                 held += len(row["bytes"])
-        yield shard()
+        yield from shard()
 
     together = live.repartition(parts, "anchor", "shard").sortWithinPartitions("anchor", "shard")
-    return together.mapInArrow(search, "anchor long, digest long, mask binary, shard long, strings binary")
+    return together.mapInArrow(search, "anchor long, shard long, parts long, digests binary, sizes binary, mask binary, strings binary")
 
 
 def _merge_shards(found: DataFrame) -> DataFrame:
-    """Add to the masks of spread anchors the strings that more than one of their shards hold."""
+    """The ``mask`` of every segment with repeated strings, those that another shard holds included.
+
+    The shards of an anchor deal out their hashes by ranges. Each range is merged by itself, and every shard gets back
+    only those of its own hashes that another one has too. So neither a range nor an answer outgrows a few shards.
+    """
     spread = found.where("strings is not null")
 
-    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each segment's hashes in order, cut into 64 ranges that meet in different tasks."""
+    def in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "shard", "range", "hashes"]
         for batch in batches:
-            for anchor, shard, strings in zip(*(batch.column(c) for c in ("anchor", "shard", "strings")), strict=True):
-                hashes = np.unique(np.frombuffer(strings.as_buffer(), np.uint64))
-                cuts = np.searchsorted(hashes, np.arange(1, 64, dtype=np.uint64) << np.uint64(58))
-                parts = [(i, p.tobytes()) for i, p in enumerate(np.split(hashes, cuts)) if len(p)]
-                same = lambda x: pa.array([x.as_py()] * len(parts), pa.int64())
-                ranges, lists = zip(*parts, strict=True)
-                yield pa.RecordBatch.from_arrays([same(anchor), same(shard), pa.array(ranges, pa.int64()), pa.array(lists, pa.binary())], ["anchor", "shard", "range", "hashes"])
-
-    def held_twice(lists: pa.Table) -> pa.Table:
-        merged = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in lists.column("hashes")]))
-        twice = np.unique(merged[1:][merged[1:] == merged[:-1]])
-        return pa.table({"anchor": lists.column("anchor")[:1], "twice": pa.array([twice.tobytes()], pa.binary())})
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for anchor, shard, parts, strings in zip(*(batch.column(c) for c in ("anchor", "shard", "parts", "strings")), strict=True):
+                hashes, n = np.unique(np.frombuffer(strings.as_buffer(), np.uint64)), ceil(parts.as_py() / SHARDS_PER_RANGE)
+                cuts = np.searchsorted(hashes, np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n - 1)) if n > 1 else []
+                pieces = [(anchor.as_py(), shard.as_py(), i, p.tobytes()) for i, p in enumerate(np.split(hashes, cuts)) if len(p)]
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces, strict=True), types, strict=True)], names)
+
+    def held_elsewhere(lists: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in lists.column("hashes")]
+        merged = np.sort(np.concatenate(hashes))
+        twice = merged[1:][merged[1:] == merged[:-1]]
+        shared = pa.array([h[_within(h, twice)].tobytes() for h in hashes], pa.binary())
+        table = pa.table({"anchor": lists.column("anchor"), "shard": lists.column("shard"), "shared": shared})
+        return table.filter(pa.array([len(x.as_buffer()) > 0 for x in shared], pa.bool_()))
+
+    def masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            masks = []
-            for mask, strings, twice in zip(*(batch.column(c) for c in ("mask", "strings", "twice")), strict=True):
-                strings, mask = np.frombuffer(strings.as_buffer(), np.uint64), np.frombuffer(mask.as_buffer(), np.uint8).copy()
-                for known in twice.as_py() or ():
-                    known = np.frombuffer(known, np.uint64)
-                    if len(known):
-                        at = np.minimum(np.searchsorted(known, strings), len(known) - 1)
-                        mask |= known[at] == strings
-                masks.append(mask.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("anchor"), batch.column("digest"), pa.array(masks, pa.binary())], ["anchor", "digest", "mask"])
-
-    ranges = spread.select("anchor", "shard", "strings").mapInArrow(in_order, "anchor long, shard long, range long, hashes binary")
-    twice = ranges.groupBy("anchor", "range").applyInArrow(held_twice, "anchor long, twice binary").groupBy("anchor").agg(F.collect_list("twice").alias("twice"))
-    merged = spread.join(twice, "anchor").select("anchor", "digest", "mask", "strings", "twice").mapInArrow(update, "anchor long, digest long, mask binary")
-    return found.where("strings is null").select("anchor", "digest", "mask").union(merged)
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                mask = np.frombuffer(row["mask"].as_buffer(), np.uint8)
+                if row["shared"].is_valid:
+                    known = np.sort(np.frombuffer(b"".join(row["shared"].as_py()), np.uint64))
+                    mask = mask | _within(np.frombuffer(row["strings"].as_buffer(), np.uint64), known)
+                digests, sizes = (np.frombuffer(row[c].as_buffer(), np.int64) for c in ("digests", "sizes"))
+                parts = [(d, m.tobytes()) for d, m in zip(digests.tolist(), np.split(mask, np.cumsum(sizes)[:-1]), strict=True) if m.any()]
+                columns = [pa.array([row["anchor"].as_py()] * len(parts), pa.int64()), pa.array([d for d, _ in parts], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([m for _, m in parts], pa.binary())], ["anchor", "digest", "mask"])
+
+    ranges = spread.select("anchor", "shard", "parts", "strings").mapInArrow(in_ranges, "anchor long, shard long, range long, hashes binary")
+    shared = ranges.groupBy("anchor", "range").applyInArrow(held_elsewhere, "anchor long, shard long, shared binary")
+    shared = shared.groupBy("anchor", "shard").agg(F.collect_list("shared").alias("shared"))
+    whole = found.where("strings is null").withColumn("shared", F.lit(None).cast("array<binary>"))
+    return whole.unionByName(spread.join(shared, ["anchor", "shard"], "left")).mapInArrow(masks, "anchor long, digest long, mask binary")
+
+
+def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the values the sorted ``known`` ones hold, by binary search."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -285,7 +308,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     held = texts.join(cuts, "key").dropDuplicates(["key"]).select("text", "cuts")
     sliced = held.mapInArrow(slices, "anchor long, digest long, times long, shard long, parts long, bytes binary")
     masks = stored(_search_shards(sliced, length, ceil(total / (8 * SHARD_BYTES)) + 1), "repeated-strings")
-    masks = _merge_shards(masks).where(F.locate("\x01", F.col("mask").cast("string")) > 0)
+    masks = _merge_shards(masks)
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -346,8 +369,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     """
     everything = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select(everything, F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    texts = keyed.select("key", "text")
+    key = F.xxhash64("doc_id", text).alias("key")
+    texts = docs.select(key, text.alias("text"))
     spans = stored(repeated_spans(texts, length), "repeated-spans")
     if words is None:
         spans = spans.withColumn("coded", F.lit(None).cast(spans.schema["spans"].dataType))
@@ -360,6 +383,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     def cut(texts, found, coded):
         kept, removed = [], []
         for text, spans, runs in zip(texts, found, coded, strict=True):
+            if text is None:
+                kept.append(None)
+                removed.append(None)
+                continue
             raw = text.encode()
             spans = [] if spans is None else list(spans)
             if runs is not None:
@@ -372,25 +399,38 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
             removed.append([{"begin": a, "end": b} for a, b in joined])
         return pd.DataFrame({"kept": kept, "spans": removed})
 
-    joined = keyed.join(spans, "key", "left")
-    return joined.select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans", "coded").alias("cut")).select("row", "n_bytes", "cut.*")
+    # Only texts that lose something go through Python.
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    touched = F.when(F.col("spans").isNotNull() | F.col("coded").isNotNull(), text)
+    joined = docs.select(everything, key).join(spans, "key", "left").select("row", cut(touched, "spans", "coded").alias("cut"))
+    return joined.select(
+        "row", F.octet_length(text).cast("long").alias("n_bytes"), F.coalesce("cut.kept", text.cast("binary")).alias("kept"),
+        F.coalesce("cut.spans", F.array().cast("array<struct<begin: long, end: long>>")).alias("spans"),
+    )
 
 
-def keep_unrepeated_text(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
-    """``docs`` with every repeated passage cut from ``text``; a character cut in two goes whole."""
+@F.pandas_udf(StringType())
+def _whole_characters(kept: pd.Series) -> pd.Series:
+    return kept.map(lambda raw: None if raw is None else bytes(raw).decode(errors="ignore"))
+
+
+def _remaining_text() -> Column:
+    """The text of a row of ``remove_repeats`` without its repeats; a character cut in two goes whole."""
+    cut = F.size("spans") > 0
+    return F.when(cut, _whole_characters(F.when(cut, F.col("kept")))).otherwise(F.col("row.text"))
 
-    @F.pandas_udf("string")
-    def decode(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda raw: bytes(raw).decode(errors="ignore"))
 
-    cut = F.when(F.size("spans") > 0, decode("kept")).otherwise(F.col("row.text"))
-    return remove_repeats(docs, length, words).select(*[(cut if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+def keep_unrepeated_text(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+    """``docs`` with every repeated passage cut from ``text``."""
+    return remove_repeats(docs, length, words).select(
+        *[(_remaining_text() if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+    )
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
-    """Per document: its bytes, those removed, the runs they form and a digest of the rest."""
+    """Per document: its bytes, those removed, the runs they form, a digest of the rest and the rest itself."""
     found = remove_repeats(docs.select("doc_id", "text"))
     return found.select(
         "row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), _remaining_text().alias("text"),
     )
