@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from tests.llm.helpers import documents, words
@@ -23,7 +25,7 @@ def test_taken_words_meet_targets(spark):
     for name in ("a", "b", "c", None):
         own = [r for r in got if source[r.doc_id] == name]
         assert own[0].source_size == sum(r.size for r in own)
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 220
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2
     assert sorted(map(tuple, got)) == sorted(map(tuple, mix_report(docs.repartition(7)).collect()))
 
 
@@ -37,6 +39,21 @@ def test_rates_are_exponentially_tilted(spark):
         assert max(tilts) == pytest.approx(min(tilts), abs=1e-9)
 
 
+def test_rates_solve_the_balancing_problem(spark):
+    """Plain bisection for the one tilt whose rates meet the target gives the same rates."""
+    sizes = [1 + i * i % 97 for i in range(200)]
+    got = mix_documents(documents(spark, [(i, "w " * n, "ab"[i % 2]) for i, n in enumerate(sizes)]), budget=1.2).collect()
+    for name in "ab":
+        own = [r for r in got if r.row.source == name]
+        low, high = -10.0, 10.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            rates = [min(2.0, math.exp(tilt * r.size)) for r in own]
+            low, high = (low, tilt) if sum(r.size * x for r, x in zip(own, rates, strict=True)) > own[0].target else (tilt, high)
+        assert [r.rate for r in own] == pytest.approx(rates, rel=1e-3)
+        assert all(r.copies - r.rate < 1 and r.rate - r.copies < 1 for r in own)
+
+
 def test_odd_documents(spark):
     docs = documents(spark, [(1, None, "a"), (2, "", None), (3, "one two", "a"), (3, "one two", "a")], "0 as size")
     docs = docs.selectExpr("*", "1 as sid", "2 as target", "3 as rate", "4 as name", "5 as id")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from math import ceil, floor
+from math import ceil, floor, log
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from tradewind.llm.tables import stored, with_small_side
 COMBINED = 3
 # A shingle is frequent if it occurs in this share of a batch's texts; a batch has at least this many.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.0005, 4
+# Every task gets the frequent shingles, so only the most frequent of them count: at most so many (8 MB).
+FREQUENT_MOST = 1 << 20
 # 512 parity bits of a set, as eight longs.
 BITS = [f"bits{i}" for i in range(8)]
 # Unlike sets differ in about 256 of the bits, hardly ever in fewer than this.
@@ -93,24 +95,44 @@ def _distance(x: str, y: str) -> Column:
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size and identity; further rows hold frequent ``shingle``s."""
+    """Per document its set's size and identity; further rows hold frequent ``shingle``s and their number ``n``."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words) for t in batch.column("text")]
             different = {_set_id(s): s for s in sets}
             shingles, n = np.unique(np.concatenate([*different.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = shingles[n >= max(FREQUENT_LEAST, FREQUENT_SHARE * len(different))].view(np.int64)
+            often = n >= max(FREQUENT_LEAST, FREQUENT_SHARE * len(different))
+            shingles, n = shingles[often].view(np.int64), n[often]
             bitmaps = np.array([_bitmap(s) for s in sets], np.int64).reshape(-1, len(BITS))
             columns = [batch.column("doc_id").cast(pa.int64()), *([f(s) for s in sets] for f in (len, _set_id)), *bitmaps.T]
-            filled = [pa.concat_arrays([pa.array(c, pa.int64()), pa.nulls(len(often), pa.int64())]) for c in columns]
-            filled.append(pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(often)]))
+            filled = [pa.concat_arrays([pa.array(c, pa.int64()), pa.nulls(len(n), pa.int64())]) for c in columns]
+            filled[1] = pa.concat_arrays([filled[1][: len(sets)], pa.array(n, pa.int64())])
+            filled.append(pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(shingles)]))
             yield pa.RecordBatch.from_arrays(filled, names)
 
     names = ["doc_id", "n", "set_id", *BITS, "shingle"]
     return docs.select("doc_id", "text").mapInArrow(profile, ", ".join(f"{c} long" for c in names))
 
 
+def _most_frequent(shingles: DataFrame) -> np.ndarray:
+    """The sorted most frequent ones of ``shingle, n``, at most ``FREQUENT_MOST``; which ones changes no result."""
+    counted = shingles.groupBy("shingle").agg(F.floor(F.log2(F.sum("n")) * 8).alias("level"))
+    counted, least, held = stored(counted, "frequent-shingles"), None, 0
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        held += n
+        if held > FREQUENT_MOST:
+            break
+        least = level
+    found = counted.where(F.col("level") >= F.lit(least)).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    return np.sort(found.view(np.uint64))
+
+
+def _size_band(n: Column, threshold: Fraction) -> Column:
+    """A number that differs by at most one between sets whose sizes allow a link."""
+    return F.floor(F.log(n) / (log(1 / threshold) * (1 + 1e-6) + 1e-9)).cast("long")
+
+
 def signatures(shingles: np.ndarray, frequent: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Signatures of which any two sets at or above the threshold share at least one.
 
@@ -239,8 +261,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     limit = Fraction(threshold)
     found = stored(_profiles(docs, words), "shingle-profiles")
     profiles = found.where("shingle is null")
-    frequent = found.where("shingle is not null").select("shingle").distinct().toPandas()["shingle"].to_numpy(np.int64)
-    frequent = np.sort(frequent.view(np.uint64))
+    frequent = _most_frequent(found.where("shingle is not null").select("shingle", "n"))
     nodes = profiles.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("node"), *[F.min(c).alias(c) for c in BITS])
     nodes = stored(nodes, "shingle-nodes")
     node_table = with_small_side(nodes, nodes.count())
@@ -271,8 +292,13 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -
     apart = apart.withColumn("members", F.bit_xor(F.xxhash64("node")).over(of_signature)).where("low != high")
     apart = apart.select(F.col("members").alias("signature"), "node", "n", "root").distinct()
     apart = stored(apart.join(node_table.select("node", *BITS), "node"), "open-signatures")
-    still_open = (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", limit)
-    open_pairs = apart.alias("x").join(apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & still_open)
+    # Members of a signature only meet those of about their size, the smaller set first.
+    band = _size_band(F.col("n"), limit)
+    smaller = apart.withColumn("band", F.explode(F.array(band, band + 1))).alias("x")
+    in_order = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    still_open = in_order & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", limit)
+    same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.band") == F.col("y.band"))
+    open_pairs = smaller.join(apart.withColumn("band", band).alias("y"), same & still_open)
     open_pairs = open_pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.union(_verified(open_pairs, docs, words, limit))
 

@@ -5,7 +5,7 @@ document rates closest (in relative entropy) to taking every document once: expo
 rates ``min(cap, exp(tilt * size))`` with one tilt per source, the root of a convex dual. Newton
 steps find all tilts together; each step is one grouped sum over the (source, size) counts, which
 Spark computes once from all documents. Rates become whole copies by a seeded draw per document, whose
-threshold is then set per source so that the copies' tokens meet the target within about a document.
+threshold is then set per source just below the target; the few documents that best fit the rest gain a copy too.
 
 The driver holds one row per source, never one per document. Defined results for odd input: a null
 source is a source of its own and comes last; null or empty texts have size 0 and are taken once; rows
@@ -16,7 +16,7 @@ are kept whatever their names.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tradewind.llm.tables import count_words, stored, with_small_side
 
 BINS = 1024
+FILLS = 6
 
 
 @dataclass
@@ -38,6 +39,8 @@ class Source:
     low: float = -math.inf
     high: float = math.inf
     threshold: float = 0.0
+    # Ids of a few more documents that gain a copy, to fill what is left of the target.
+    extra: list = field(default_factory=list)
 
 
 def share_targets(sizes: list[int], weights: tuple[int, ...], budget: float, cap: float) -> list[float]:
@@ -81,7 +84,7 @@ def _fit_tilts(sources: list[Source], counts: DataFrame, cap: float, tolerance:
         rate = _rate(F.col("size"), F.col("tilt"), F.col("mean"), cap)
         tokens = F.col("n") * F.col("size") * rate
         slope = F.when(rate < cap, tokens * F.col("size") / F.col("mean")).otherwise(0.0)
-        sums = counts.where("size > 0").join(tilts, "sid").groupBy("sid").agg(F.sum(tokens), F.sum(slope))
+        sums = counts.where("size > 0").join(with_small_side(tilts, len(waiting)), "sid").groupBy("sid").agg(F.sum(tokens), F.sum(slope))
         for i, taken, gradient in sums.collect():
             s, gap = waiting[i], taken - waiting[i].target
             if abs(gap) <= tolerance * s.target:
@@ -99,8 +102,9 @@ def _fit_tilts(sources: list[Source], counts: DataFrame, cap: float, tolerance:
 def _with_rates(docs: DataFrame, sources: list[Source], id_col: str, cap: float, seed: int) -> DataFrame:
     """Add the fit of its source, the rate, and where on the threshold's scale a row gains a copy."""
     table = docs.sparkSession.createDataFrame(
-        [(i, s.name, s.size, s.mean, s.target, s.tilt, s.threshold) for i, s in enumerate(sources)],
-        "sid int, name string, source_size long, mean double, target double, tilt double, threshold double",
+        [(i, s.name, s.size, s.mean, s.target, s.tilt, s.threshold, s.extra) for i, s in enumerate(sources)],
+        "sid int, name string, source_size long, mean double, target double, tilt double, threshold double, "
+        f"extra array<{docs.schema[id_col].dataType.simpleString()}>",
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / float(1 << 52)
     return (
@@ -123,7 +127,7 @@ def _fit_thresholds(sources: list[Source], rated: DataFrame, rounds: int) -> Non
         intervals = [(i, *x[:3]) for i, x in state.items()]
         table = spark.createDataFrame(intervals, "sid int, start double, width double, missing double")
         slices = (
-            rated.where("at is not null").select("sid", "at", "size").join(table.where("width > 0"), "sid")
+            rated.where("at is not null").select("sid", "at", "size").join(with_small_side(table.where("width > 0"), len(intervals)), "sid")
             .withColumn("bin", F.floor((F.col("at") - F.col("start")) / F.col("width") * BINS))
             .where(f"bin >= 0 and bin < {BINS}")
             .groupBy("sid", "bin", "missing").agg(F.sum("size").alias("size"))
@@ -138,9 +142,28 @@ def _fit_thresholds(sources: list[Source], rated: DataFrame, rounds: int) -> Non
             start, width, missing, _ = state[i]
             narrowed[i] = (start + k * width / BINS, width / BINS, missing - taken, size)
         state = narrowed
-    for i, (start, width, missing, size) in state.items():
-        # The document at the cut is taken too where that comes nearer to the target.
-        sources[i].threshold = start + width if size - missing < missing else start
+    for i, (start, _, _, _) in state.items():
+        sources[i].threshold = start
+    _fill_gaps(sources, rated, {i: missing for i, (_, _, missing, _) in state.items()})
+
+
+def _fill_gaps(sources: list[Source], rated: DataFrame, missing: dict[int, float]) -> None:
+    """Give a copy more to the document whose size is nearest to what each source still lacks, a few times over."""
+    kind = rated.schema["id"].dataType.simpleString()
+    for _ in range(FILLS):
+        gaps = [(i, sources[i].threshold, gap, sources[i].extra) for i, gap in missing.items() if gap >= 1]
+        if not gaps:
+            return
+        table = rated.sparkSession.createDataFrame(gaps, f"sid int, above double, missing double, taken array<{kind}>")
+        fitting = (
+            rated.select("sid", "id", "at", "size").join(with_small_side(table, len(gaps)), "sid")
+            .where("at >= above and size > 0 and size < 2 * missing and not array_contains(taken, id)")
+        )
+        missing = {}
+        nearest = fitting.groupBy("sid").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "id", "size")))
+        for i, (_, chosen, size) in nearest.collect():
+            sources[i].extra.append(chosen)
+            missing[i] = next(gap for sid, _, gap, _ in gaps if sid == i) - size
 
 
 def mix_documents(
@@ -167,13 +190,13 @@ def mix_documents(
         source.target = target
     index = docs.sparkSession.createDataFrame([(i, s.name) for i, s in enumerate(sources)], "sid int, name string")
     counts = narrow.groupBy("source", "size").agg(F.count("*").alias("n"))
-    counts = counts.join(index, F.col("source").eqNullSafe(F.col("name"))).select("sid", "size", "n")
+    counts = counts.join(with_small_side(index, len(sources)), F.col("source").eqNullSafe(F.col("name"))).select("sid", "size", "n")
     _fit_tilts(sources, stored(counts, "mix-counts"), cap, tolerance, steps)
     _fit_thresholds(sources, _with_rates(narrow, sources, "id", cap, seed), rounds=3)
 
     everything = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(everything.alias("row"), F.col(id_col).alias("id"), "source", count_words(F.col("text")).alias("size"))
-    gains = F.coalesce(F.col("at") < F.col("threshold"), F.lit(False)).cast("int")
+    gains = F.coalesce((F.col("at") < F.col("threshold")) | F.array_contains("extra", F.col("id")), F.lit(False)).cast("int")
     return _with_rates(rows, sources, "id", cap, seed).select(
         "row", "size", "source_size", "target", "rate", (F.floor("rate") + gains).cast("int").alias("copies")
     )

@@ -6,8 +6,8 @@ segments to the scores of all its queries at once. What the rest can still add t
 by the norm of its unread components; once few vectors can reach a query's current k-th score, reading
 stops and exactly those vectors are scored in full. No result is ever approximate.
 
-Queries and vectors both come in blocks, so each task compares one block with another and passes on
-k rows a query. Defined results for odd input: vectors that are null or hold a null, infinite or NaN
+Queries and vectors both come in blocks. The much smaller query blocks travel to every task, the index is dealt out
+once, and each pair of blocks passes on k rows a query. Defined results for odd input: vectors that are null or hold a null, infinite or NaN
 component take no part; of vectors with one id the smallest counts; missing trailing components are 0;
 equal scores go to the smaller id; an empty table gives no rows.
 """
@@ -22,11 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.tables import stored
+from tradewind.llm.tables import beside_each, stored
 
-BLOCK_ROWS, QUERY_ROWS = 10_000, 256
+BLOCK_ROWS, QUERY_ROWS = 10_000, 4096
+# Queries of a block that are compared at once.
+TOGETHER = 256
 LEVEL_WIDTH = 16
-INDEX_SCHEMA = "block string, dims int, ids binary, vectors binary, members binary, segments binary"
+INDEX_SCHEMA = "block long, dims int, ids binary, vectors binary, members binary, segments binary"
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -69,7 +71,7 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
                 members, segments = _segments(x)
                 ids = batch.column("id").to_numpy().astype(np.int64)
                 parts = [pa.array([v.tobytes()], pa.binary()) for v in (ids, x, members, segments)]
-                head = [pa.array([f"{task}-{n}"]), pa.array([x.shape[1]], pa.int32())]
+                head = [pa.array([task + n], pa.int64()), pa.array([x.shape[1]], pa.int32())]
                 n += 1
                 yield pa.RecordBatch.from_arrays([*head, *parts], ["block", "dims", "ids", "vectors", "members", "segments"])
 
@@ -114,30 +116,24 @@ def _search_block(query_ids, queries, ids, x, members, segments, k: int) -> Iter
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best vectors for every query but the query itself."""
-    packs = stored(build_index(queries, QUERY_ROWS).select("block", "dims", "ids", "vectors"), "query-blocks")
-    names = [r[0] for r in packs.select("block").collect()]
-    pairs = (
-        index.select(F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("query_block"), "*")
-        .join(packs.select(*[F.col(c).alias(f"query_{c}") for c in packs.columns]), "query_block")
-    )
+    packs = build_index(queries.coalesce(max(1, queries.rdd.getNumPartitions() // 16)), QUERY_ROWS)
+    packs = stored(packs.select(*[F.col(c).alias(f"query_{c}") for c in ("dims", "ids", "vectors")]), "query-blocks")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = lambda row, name, kind=np.int64: np.frombuffer(row[name], kind)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                found = _search_block(
-                    whole(row, "query_ids"), whole(row, "query_vectors").reshape(-1, row["query_dims"]), whole(row, "ids"),
-                    whole(row, "vectors").reshape(-1, row["dims"]), whole(row, "members", np.int32),
-                    whole(row, "segments").reshape(-1, 4), k,
-                )
-                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    # One pair of blocks a task at most: the work lies in the comparison, not in the bytes.
-    spread = pairs.repartition(max(1, index.count() * len(names)))
+                query_ids, vectors = whole(row, "query_ids"), whole(row, "query_vectors").reshape(-1, row["query_dims"])
+                block = whole(row, "ids"), whole(row, "vectors").reshape(-1, row["dims"]), whole(row, "members", np.int32)
+                for at in range(0, len(query_ids), TOGETHER):
+                    some = slice(at, at + TOGETHER)
+                    found = _search_block(query_ids[some], vectors[some], *block, whole(row, "segments").reshape(-1, 4), k)
+                    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = spread.mapInArrow(best, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
+    ranked = beside_each(index, packs, index.count()).mapInArrow(best, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -19,6 +19,8 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,15 +110,13 @@ def write_archives(marked: DataFrame, path: str, segment_bytes: int = SEGMENT_BY
     lines.write.option("lineSep", BETWEEN_RECORDS).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
-def _parse(archive: memoryview) -> Iterator[tuple]:
-    """A ``CHUNK_SCHEMA`` row per record; a payload in one segment is digested at once, not passed on."""
-    raw, at = archive.obj, 0
-    while at < len(archive):
-        body = raw.index(b"\r\n\r\n", at) + 4
-        lines = raw[at:body].decode().split("\r\n")
-        fields = dict(x.split(": ", 1) for x in lines[1:] if x)
-        block = archive[body : body + int(fields["Content-Length"])]
-        at = body + len(block) + len(BETWEEN_RECORDS)
+def _parse(archive: BinaryIO) -> Iterator[tuple]:
+    """A ``CHUNK_SCHEMA`` row per record, as soon as it is read; a payload in one segment is digested at once, not passed on."""
+    while archive.readline():
+        lines = iter(archive.readline, b"\r\n")
+        fields = dict(x.decode().removesuffix("\r\n").split(": ", 1) for x in lines)
+        block = archive.read(int(fields["Content-Length"]))
+        archive.read(len(BETWEEN_RECORDS))
         number = lambda name: int(fields[name]) if name in fields else None
         kind, page = fields["WARC-Type"], number("X-Page-Id")
         if kind == "revisit":
@@ -125,7 +125,7 @@ def _parse(archive: memoryview) -> Iterator[tuple]:
             continue
         segment = number("WARC-Segment-Number")
         if kind == "response":
-            block = block[raw.index(b"\r\n\r\n", body) + 4 - body :]
+            block = memoryview(block)[block.index(b"\r\n\r\n") + 4 :]
         if segment is None:
             yield fields["WARC-Record-ID"], 1, page, kind, None, len(block), hashlib.sha256(block).hexdigest(), None
         else:
@@ -146,7 +146,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows, held = [], 0
-                for row in _parse(memoryview(gzip.decompress(content.as_py()))):
+                for row in _parse(gzip.GzipFile(fileobj=BytesIO(content.as_buffer()))):
                     rows.append(row)
                     held += len(row[-1] or b"")
                     if held > 4 << 20 or len(rows) >= 4096:
