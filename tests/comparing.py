@@ -19,6 +19,7 @@ RAW_TABLES = (
     "raw_sellers",
     "raw_category_translation",
     "raw_geolocation",
+    "geolocation_extra",
 )
 
 

@@ -15,9 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import profiling, quality, rollups, staging
-from tradewind.plans import clustering, exploration, marts, persons, refresh, reports
+from tradewind.plans import clustering, exploration, lateness, marts, persons, refresh, reports, routes, workload
 from tradewind.session import new_work_dir
-from tradewind.sources.tables import RawTables, materialize, write_parquet, write_shared
+from tradewind.sources.tables import RawTables, materialize, read_table, write_parquet, write_shared
 from tradewind.streaming import ingest
 
 
@@ -458,6 +458,36 @@ def segment_transition(
     return persons.segment_transition(snapshot(earlier), snapshot(later))
 
 
+# --- deliveries -------------------------------------------------------------------------
+
+
+def late_delivery_risk(spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2018, 6, 1)) -> DataFrame:
+    """Probability that an order bought at or after ``split`` arrives late, learnt from earlier ones."""
+    models = ("stg_orders", "stg_customers", "stg_order_items", "stg_products", "stg_sellers")
+    facts = lateness.purchase_facts(*staged_models(spark, tables_dir, models).values())
+    return lateness.late_delivery_risk(facts, split)
+
+
+def seller_state_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance between seller and customer for every delivered item; places come from both geolocation tables."""
+    models = ("stg_orders", "stg_customers", "stg_order_items", "stg_sellers")
+    places = raw_tables(spark, tables_dir).geolocation, read_table(spark, tables_dir, "geolocation_extra")
+    return routes.seller_state_distance(*staged_models(spark, tables_dir, models).values(), routes.zip_centroids(*places))
+
+
+def seller_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most orders each seller had waiting for hand-over at once, and when."""
+    raw = raw_tables(spark, tables_dir)
+    # Repeated rows change neither an order's times nor its sellers.
+    return workload.seller_open_orders(staging.rename_orders(raw.orders), raw.order_items)
+
+
+def delivery_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of orders still undelivered n days after purchase, per customer state."""
+    raw = raw_tables(spark, tables_dir)
+    return workload.delivery_survival(staging.rename_orders(raw.orders), staging.stg_customers(raw.customers))
+
+
 # --- table writes -----------------------------------------------------------------------
 
 
