@@ -194,29 +194,30 @@ def _search_shards(live: DataFrame, length: int, parts: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held, last = [], 0, None
         group = itemgetter("anchor", "shard", "parts")
+        types = dict.fromkeys(("anchor", "shard", "parts"), pa.int64()) | dict.fromkeys(("digests", "sizes", "mask", "strings"), pa.binary())
 
-        def shard() -> Iterator[pa.RecordBatch]:
-            masks = iter(repeated_strings([r["bytes"] for r in rows], length) if rows else [])
+        def shard() -> pa.RecordBatch:
+            out, masks = [], iter(repeated_strings([r["bytes"] for r in rows], length) if rows else [])
             for (anchor, number, spread), members in groupby(rows, group):
                 members = list(members)
                 found = [mask | (row["times"] > 1) for row, mask in zip(members, masks, strict=False)]
                 strings = [window_hashes(np.frombuffer(row["bytes"], np.uint8), length) for row in members] if spread > 1 else None
                 numbers = [np.array([row["digest"] for row in members], np.int64), np.array([len(m) for m in found], np.int64)]
                 blobs = [*numbers, np.concatenate(found), None if strings is None else np.concatenate(strings)]
-                columns = [pa.array([x], pa.int64()) for x in (anchor, number, spread)]
-                columns += [pa.array([None if x is None else x.tobytes()], pa.binary()) for x in blobs]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "shard", "parts", "digests", "sizes", "mask", "strings"])
+                out.append((anchor, number, spread, *(None if x is None else x.tobytes() for x in blobs)))
+            columns = list(zip(*out, strict=True)) or [[]] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
 
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 if held > SHARD_BYTES and group(row) != last:
-                    yield from shard()
+                    yield shard()
                     rows, held = [], 0
                 last = group(row)
                 rows.append(row)
                 held += len(row["bytes"])
-        yield from shard()
+        yield shard()
 
     together = live.repartition(parts, "anchor", "shard").sortWithinPartitions("anchor", "shard")
     return together.mapInArrow(search, "anchor long, shard long, parts long, digests binary, sizes binary, mask binary, strings binary")
@@ -250,6 +251,7 @@ def _merge_shards(found: DataFrame) -> DataFrame:
 
     def masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            out = []
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 mask = np.frombuffer(row["mask"].as_buffer(), np.uint8)
@@ -257,9 +259,14 @@ def _merge_shards(found: DataFrame) -> DataFrame:
                     known = np.sort(np.frombuffer(b"".join(row["shared"].as_py()), np.uint64))
                     mask = mask | _within(np.frombuffer(row["strings"].as_buffer(), np.uint64), known)
                 digests, sizes = (np.frombuffer(row[c].as_buffer(), np.int64) for c in ("digests", "sizes"))
-                parts = [(d, m.tobytes()) for d, m in zip(digests.tolist(), np.split(mask, np.cumsum(sizes)[:-1]), strict=True) if m.any()]
-                columns = [pa.array([row["anchor"].as_py()] * len(parts), pa.int64()), pa.array([d for d, _ in parts], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([m for _, m in parts], pa.binary())], ["anchor", "digest", "mask"])
+                if not mask.any():
+                    continue
+                for digest, part in zip(digests.tolist(), np.split(mask, np.cumsum(sizes)[:-1]), strict=True):
+                    if part.any():
+                        out.append((row["anchor"].as_py(), digest, part.tobytes()))
+            columns = list(zip(*out, strict=True)) or [[]] * 3
+            types = pa.int64(), pa.int64(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "digest", "mask"])
 
     ranges = spread.select("anchor", "shard", "parts", "strings").mapInArrow(in_ranges, "anchor long, shard long, range long, hashes binary")
     shared = ranges.groupBy("anchor", "range").applyInArrow(held_elsewhere, "anchor long, shard long, shared binary")
