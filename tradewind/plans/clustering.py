@@ -8,8 +8,8 @@ per-(fit, cluster) sums, which a grouped aggregate merges. So a sweep costs abou
 as its slowest fit has iterations, whatever the number of fits. Only the centres (fits x k x 2
 numbers) travel between the driver and the tasks.
 
-Starting centres come from greedy k-means++ seeding on a bounded uniform sample of the points,
-one random stream per seed. The points are written once to the checkpoint folder and every pass
+Starting centres come from greedy k-means++ seeding on candidates drawn from all points, one
+random stream per seed. The points are written once to the checkpoint folder and every pass
 reads that table, so a lost executor costs a re-read, not a recomputation of the RFM joins.
 
 Cluster ids are arbitrary, so clusters are named by their members: the highest mean monetary
