@@ -516,7 +516,9 @@ def materialize_table(
 # --- streams ----------------------------------------------------------------------------
 
 
-def _stream_source(tables_dir: str, table: str) -> str:
+def _stream_source(spark: SparkSession, tables_dir: str, table: str) -> str:
+    # A stream would read a missing column as nulls; opening the table checks its stored schema.
+    raw_tables(spark, tables_dir).table(table)
     # A glob matching the table's file(s): the file source streams a folder or a glob.
     return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
@@ -534,7 +536,7 @@ def streaming_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw orders into a staged orders table and return the table."""
     work = new_work_dir(spark, "streaming_order_ingest")
     ingest.start_order_ingest(
-        spark, _stream_source(tables_dir, "raw_orders"), f"{work}/table", f"{work}/checkpoint"
+        spark, _stream_source(spark, tables_dir, "raw_orders"), f"{work}/table", f"{work}/checkpoint"
     )
     return spark.read.parquet(f"{work}/table")
 
@@ -543,7 +545,7 @@ def streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw payments into running per-type totals and return the final totals."""
     work = new_work_dir(spark, "streaming_payment_totals")
     ingest.start_payment_totals(
-        spark, _stream_source(tables_dir, "raw_order_payments"), f"{work}/result", f"{work}/checkpoint"
+        spark, _stream_source(spark, tables_dir, "raw_order_payments"), f"{work}/result", f"{work}/checkpoint"
     )
     return _read_result(
         spark, f"{work}/result", "payment_type string, payments bigint, total_value decimal(28,2)"
@@ -556,7 +558,7 @@ def streaming_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = staging.stg_customers(raw_tables(spark, tables_dir).customers)
     ingest.start_delay_by_state(
         spark,
-        _stream_source(tables_dir, "raw_orders"),
+        _stream_source(spark, tables_dir, "raw_orders"),
         customers,
         f"{work}/result",
         f"{work}/checkpoint",
