@@ -18,7 +18,7 @@ from tradewind.operators import profiling, quality, rollups, staging
 from tradewind.plans import clustering, exploration, lateness, marts, persons, refresh, reports, routes, workload
 from tradewind.session import new_work_dir
 from tradewind.sources.tables import RawTables, materialize, read_table, write_parquet, write_shared
-from tradewind.streaming import ingest
+from tradewind.streaming import alerts, ingest
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -568,3 +568,10 @@ def streaming_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/result",
         "customer_state string, orders bigint, delayed_orders bigint, delay_rate double",
     )
+
+
+def overdue_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw orders into a table of alerts on overdue orders and return those that stand."""
+    work = new_work_dir(spark, "overdue_order_alerts")
+    alerts.start_overdue_alerts(spark, _stream_source(spark, tables_dir, "raw_orders"), f"{work}/alerts", f"{work}/checkpoint")
+    return alerts.standing_alerts(_read_result(spark, f"{work}/alerts", alerts.CHANGE))
