@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import profiling, quality, rollups, staging
-from tradewind.plans import clustering, exploration, lateness, marts, persons, refresh, reports, routes, workload
+from tradewind.plans import baskets, clustering, exploration, lateness, marts, nearest, persons, refresh, reports, routes, workload
 from tradewind.session import new_work_dir
 from tradewind.sources.tables import RawTables, materialize, read_table, write_parquet, write_shared
 from tradewind.streaming import alerts, ingest
@@ -488,6 +488,22 @@ def delivery_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.delivery_survival(staging.rename_orders(raw.orders), staging.stg_customers(raw.customers))
 
 
+def nearest_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest sellers of every customer zip prefix; places come from both geolocation tables."""
+    raw = raw_tables(spark, tables_dir)
+    centroids = routes.zip_centroids(raw.geolocation, read_table(spark, tables_dir, "geolocation_extra"))
+    # Only keys and zip codes count, each once, so repeated rows need no removal first.
+    customers = staging.project_rename(raw.customers, staging.CUSTOMERS_COLUMNS)
+    sellers = staging.project_rename(raw.sellers, staging.SELLERS_COLUMNS)
+    return nearest.nearest_sellers(customers, sellers, centroids)
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of product categories that the same persons buy, and how much more often than by chance."""
+    models = ("stg_orders", "stg_customers", "stg_order_items", "stg_products")
+    return baskets.categories_bought_together(baskets.person_categories(*staged_models(spark, tables_dir, models).values()))
+
+
 # --- table writes -----------------------------------------------------------------------
 
 
