@@ -34,7 +34,6 @@ from tradewind.functions.expressions import (
     round_half_even,
 )
 from tradewind.operators.rollups import decimal_mean
-from tradewind.session import new_work_dir
 from tradewind.sources.tables import write_shared
 
 FEATURES = ("recency_z", "monetary_z")
@@ -53,15 +52,16 @@ class Fit:
     converged: bool
 
 
+def complete_points(standardized: DataFrame) -> DataFrame:
+    """Persons with both features."""
+    return standardized.where(F.col("recency_z").isNotNull() & F.col("monetary_z").isNotNull()).select(
+        "customer_unique_id", *FEATURES
+    )
+
+
 def save_points(standardized: DataFrame) -> DataFrame:
     """Persons with both features, written once to the checkpoint folder and read back."""
-    spark = standardized.sparkSession
-    path = new_work_dir(spark, "kmeans-points")
-    complete = standardized.where(
-        F.col("recency_z").isNotNull() & F.col("monetary_z").isNotNull()
-    ).select("customer_unique_id", *FEATURES)
-    complete.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_shared(complete_points(standardized), "kmeans-points")
 
 
 def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -292,33 +292,21 @@ def name_clusters(clustered: DataFrame, mapping: dict[int, str] | None = None) -
     )
 
 
-def customer_clusters(
-    rfm: DataFrame,
-    standardized: DataFrame | None = None,
-    k: int = 4,
-    restarts: int = 10,
-    seed: int = 42,
-) -> DataFrame:
+def customer_clusters(rfm: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Every exploratory-RFM person with its nearest cluster (0..k-1) and a segment name.
 
-    The persons are written once to the checkpoint folder, so the points, the fits, the naming
-    and the output all read that table instead of recomputing the RFM joins.
+    The persons are written once with their measures and scores. The fits read the scores from that table, and the
+    cluster is then one more expression over its rows. Persons without a score have no cluster.
     """
     from tradewind.plans.exploration import rfm_standardize
 
-    if standardized is None:
-        rfm = write_shared(rfm, "kmeans-persons")
-        standardized = rfm_standardize(rfm)
-    points = save_points(standardized)
-    fit = best_fits(kmeans_sweep(points, [k], restarts, seed)).get(k)
-    if fit is None:
-        assigned = points.select("customer_unique_id", F.lit(None).cast("int").alias("cluster"))
-    else:
-        assigned = points.select("customer_unique_id", nearest_centre(fit.centres).alias("cluster"))
-    clustered = rfm.join(assigned, "customer_unique_id", "left")
-    names = name_clusters(clustered)
-    return clustered.join(F.broadcast(names), "cluster", "left").select(
-        "customer_unique_id", "recency", "frequency", "monetary", "cluster", "segment"
+    measures = ("recency", "frequency", "monetary")
+    persons = write_shared(rfm_standardize(write_shared(rfm, "kmeans-rfm"), keep=measures), "kmeans-persons")
+    fit = best_fits(kmeans_sweep(complete_points(persons), [k], restarts, seed)).get(k)
+    cluster = F.lit(None).cast("int") if fit is None else nearest_centre(fit.centres)
+    clustered = persons.select("customer_unique_id", *measures, cluster.alias("cluster"))
+    return clustered.join(F.broadcast(name_clusters(clustered)), "cluster", "left").select(
+        "customer_unique_id", *measures, "cluster", "segment"
     )
 
 

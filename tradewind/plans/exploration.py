@@ -201,10 +201,11 @@ def rfm_quantiles_approx(
     )
 
 
-def rfm_standardize(rfm: DataFrame) -> DataFrame:
+def rfm_standardize(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Z-scores of recency and monetary with the population deviation; constants scale to 0.
 
     The four statistics come from one scalar subquery evaluated once and shared by every row.
+    Columns named in ``keep`` stay beside the scores.
     """
     stats = rfm.agg(
         F.struct(
@@ -223,6 +224,7 @@ def rfm_standardize(rfm: DataFrame) -> DataFrame:
 
     return rfm.select(
         "customer_unique_id",
+        *keep,
         z("recency", "r_mean", "r_sd").alias("recency_z"),
         z("monetary", "m_mean", "m_sd").alias("monetary_z"),
     )
