@@ -15,7 +15,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import profiling, quality, rollups, staging
-from tradewind.plans import baskets, clustering, exploration, lateness, marts, nearest, persons, refresh, reports, routes, workload
+from tradewind.plans import (
+    baskets,
+    clustering,
+    exploration,
+    lateness,
+    marts,
+    nearest,
+    persons,
+    refresh,
+    reports,
+    routes,
+    volume,
+    workload,
+)
 from tradewind.session import new_work_dir
 from tradewind.sources.tables import RawTables, materialize, read_table, write_parquet, write_shared
 from tradewind.streaming import alerts, ingest
@@ -504,6 +517,14 @@ def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFram
     return baskets.categories_bought_together(baskets.person_categories(*staged_models(spark, tables_dir, models).values()))
 
 
+def order_volume_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the daily number of orders from a customer state moves to a new lasting level."""
+    raw = raw_tables(spark, tables_dir)
+    # Orders are counted once a day and state, so repeated rows need no removal first.
+    orders, customers = staging.rename_orders(raw.orders), staging.project_rename(raw.customers, staging.CUSTOMERS_COLUMNS)
+    return volume.order_volume_shifts(volume.daily_orders(orders, customers))
+
+
 # --- table writes -----------------------------------------------------------------------
 
 
