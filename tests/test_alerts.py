@@ -70,3 +70,16 @@ def test_order_of_arrival_repeats_and_restarts_change_nothing(spark, scratch):
         alerts.start_overdue_alerts(spark, source, table, checkpoint, max_files_per_trigger=1)
     found = alerts.standing_alerts(spark.read.parquet(table))
     assert assert_same_rows(found, data_dir("odd"), sqltext.statement("overdue_order_alerts")) > 0
+
+
+def test_orders_that_share_a_group_are_reported_each_at_its_own_estimate(spark, scratch):
+    source, table, checkpoint = (os.path.join(scratch, x) for x in ("src", "table", "checkpoint"))
+    days = ("2018-01-05 00:00", "2018-01-07 00:00", "2018-03-01 00:00")
+    orders = [_order(day, "shipped", "2018-01-01 10:00", None, day) for day in days]
+    for clock, passed in (("2018-01-06 00:00", 1), ("2018-01-08 00:00", 2)):
+        _arrive(spark.createDataFrame([*orders, _order(None, "created", clock, None, None)], RAW_ORDERS), source)
+        alerts.start_overdue_alerts(spark, source, table, checkpoint, groups=1)
+        changes = spark.read.parquet(table)
+        # One change an order: rows that come again report nothing anew.
+        assert sorted((r.order_id, r.change) for r in changes.collect()) == [(day, 1) for day in days[:passed]]
+        orders = orders[:1]
