@@ -111,3 +111,12 @@ def test_small_far_group_among_many_persons_is_found(spark):
     vectors = VectorAssembler(inputCols=list(clustering.FEATURES), outputCol="features").transform(points)
     mllib = min(KMeans(k=4, seed=s, maxIter=100).fit(vectors).summary.trainingCost for s in (1, 2, 3))
     assert best.cost <= 1.05 * mllib
+
+
+def test_a_pass_over_many_fits_counts_every_point_once(spark):
+    """Also points equally near to two centres, which the first gets; the distances are exact."""
+    points = spark.createDataFrame([(0.0, 0.0), (0.0, 1e6), (3.0, 4.0), (3.0, 4.0)], "recency_z double, monetary_z double")
+    centres = np.array([[[-1.0, 0.0], [1.0, 0.0], [9.0, 9.0]], [[3.0, 4.0], [0.0, 1e6], [0.0, 0.0]]])
+    sums = clustering._pass(points, centres, np.array([[True, True, False], [True, True, True]]))
+    assert sums[0].tolist() == [[2, 1 + 1 + 1e12, 0, 1e6], [2, 2 * (4 + 16), 6, 8], [0, 0, 0, 0]]
+    assert sums[1].tolist() == [[2, 0, 6, 8], [1, 0, 0, 1e6], [1, 0, 0, 0]]

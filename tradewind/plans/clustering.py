@@ -40,6 +40,8 @@ FEATURES = ("recency_z", "monetary_z")
 RECENCY_ORDER_NAMES = (ACTIVE, AT_RISK, LOST)
 # Seeding draws about this many candidate centres in each of its rounds.
 SEED_DRAWS, SEED_ROUNDS = 200, 5
+# Points are compared with a fit's centres in pieces of so many distances, which fit the processor's cache.
+NUMBERS_AT_ONCE = 1 << 17
 
 
 @dataclass
@@ -129,30 +131,25 @@ def _pass(points: DataFrame, centres: np.ndarray, valid: np.ndarray) -> np.ndarr
     """
     fits, kmax, dims = centres.shape
 
+    # |x - c|^2 is least where |c|^2 - 2xc is, which is one small matrix product per fit.
+    products = [np.column_stack([-2 * c[v], (c[v] ** 2).sum(axis=1)]) for c, v in zip(centres, valid, strict=True)]
+    piece = max(1, NUMBERS_AT_ONCE // kmax)
+
     def partials(batches):
         acc = np.zeros((fits, kmax, 2 + dims))
         for pdf in batches:
-            x = pdf[list(FEATURES)].to_numpy(dtype=float)
-            if len(x) == 0:
-                continue
-            # Bound the distance block (points x fits x clusters) to about 4M numbers.
-            chunk = max(1, 4_000_000 // (len(x) * kmax))
-            for start in range(0, fits, chunk):
-                c = centres[start : start + chunk]
-                width = c.shape[0]
-                d = sum((x[:, j, None, None] - c[None, :, :, j]) ** 2 for j in range(dims))
-                d[:, ~valid[start : start + chunk]] = np.inf
-                nearest = d.argmin(axis=-1)
-                best = np.take_along_axis(d, nearest[..., None], axis=-1)[..., 0]
-                flat = (nearest + np.arange(width)[None, :] * kmax).ravel()
-                size = width * kmax
-                block = acc[start : start + width].reshape(size, 2 + dims)
-                block[:, 0] += np.bincount(flat, minlength=size)
-                block[:, 1] += np.bincount(flat, weights=best.ravel(), minlength=size)
-                for j in range(dims):
-                    coords = np.broadcast_to(x[:, j, None], (len(x), width)).ravel()
-                    block[:, 2 + j] += np.bincount(flat, weights=coords, minlength=size)
-                acc[start : start + width] = block.reshape(width, kmax, 2 + dims)
+            for start in range(0, len(pdf), piece):
+                x = pdf[list(FEATURES)].iloc[start : start + piece].to_numpy(dtype=float).T
+                with_one = np.vstack([x, np.ones(x.shape[1])])
+                for fit, product in enumerate(products):
+                    scores = product @ with_one
+                    nearest = scores == scores.min(axis=0)
+                    if np.count_nonzero(nearest) > x.shape[1]:
+                        # Of equally near centres the first counts.
+                        nearest &= np.cumsum(nearest, axis=0) == 1
+                    nearest = nearest.astype(float)
+                    distance = ((x - centres[fit, valid[fit]].T @ nearest) ** 2).sum(axis=0)
+                    acc[fit, valid[fit]] += nearest @ np.vstack([with_one[-1], distance, x]).T
         fit_ids, cluster_ids = np.meshgrid(np.arange(fits), np.arange(kmax), indexing="ij")
         yield pd.DataFrame(
             {
