@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tradewind.llm.lexical_search import best_in_block, build_index, search, search_documents
+from tradewind.llm.tables import beside_each
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -67,3 +69,14 @@ def test_lists_of_a_block_are_read_in_any_mix():
         expected = expected[scores[expected] > 0]
         best, found = best_in_block(lists, ids, 10)
         assert best.tolist() == expected.tolist() and found.tolist() == scores[expected].tolist()
+
+
+def test_a_large_index_is_dealt_evenly(spark):
+    """However many blocks there are, a task holds a few of them."""
+    index = build_index(spark.range(80_000, numPartitions=2).selectExpr("id as doc_id", "'a' as text"))
+    numbers = [r.block for r in index.select("block").collect()]
+    assert len(set(numbers)) == len(numbers) == 6
+    beside = beside_each(spark.range(300).toDF("block"), spark.range(2).toDF("pack"), 300)
+    tasks = beside.groupBy(F.spark_partition_id()).agg(F.countDistinct("block").alias("blocks"), F.count("*").alias("rows")).collect()
+    assert max(r.blocks for r in tasks) <= 8
+    assert sum(r.rows for r in tasks) == 600
