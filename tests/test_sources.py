@@ -230,3 +230,21 @@ def test_replaced_table_without_a_column_fails_by_name(spark, scratch):
     sellers.drop("seller_state").write.mode("overwrite").parquet(f"{scratch}/raw_sellers.parquet")
     with pytest.raises(ValueError, match="seller_state"):
         RawTables(spark, scratch).sellers
+
+
+def test_large_files_are_read_whole_by_several_tasks(spark, scratch):
+    """Records that span lines, parts of the file and whole parts; made-up comments with every kind of break."""
+    texts = ["plain", 'say ""x"", then\n""', "a\r\nb", "\n\n", " , ", "", "long\n" * 400, "é\r"]
+    rows = [(f"{i}", texts[i % len(texts)]) for i in range(500)]
+    lines = [f'{i},"{text}"' for i, text in rows] + ["500,", ""]
+    _write(os.path.join(scratch, "a.csv"), "id,comment\n" + "\n".join(lines))
+    _write(os.path.join(scratch, "b.csv"), 'id,comment\n501,"z"\n')
+    expected = sorted([*((i, text.replace('""', '"')) for i, text in rows), ("500", None), ("501", "z")], key=str)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = csv_source.csv_scan_quoted(spark, scratch)
+        assert read.rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, read.collect()), key=str) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
