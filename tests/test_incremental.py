@@ -1,5 +1,7 @@
 """Marts kept up to date load by load equal marts built from all rows at once."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,17 @@ def test_a_stopped_load_is_finished_by_applying_it_again(spark, scratch, monkeyp
     for name, df in raw.items():
         df.union(later[name]).write.parquet(f"{whole}/{name}.parquet")
     assert_marts_equal(spark, scratch, whole)
+
+
+def test_the_first_load_writes_the_marts_once_and_can_be_repeated_after_a_stop(spark, scratch, monkeypatch):
+    """All rows are made up."""
+    raw = frames(spark, edge_rows())
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental.marts, "mart_rfm", lambda mart: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.apply_load(spark, scratch, "a", raw)
+    incremental.apply_load(spark, scratch, "a", raw)
+    assert sorted(os.listdir(f"{scratch}/loads")) == ["begun", "done"]
+    for name, df in raw.items():
+        df.write.parquet(f"{scratch}/whole/{name}.parquet")
+    assert_marts_equal(spark, scratch, f"{scratch}/whole")
