@@ -98,3 +98,22 @@ def test_repeated_passages_of_short_words(spark):
     left = {r.doc_id: r.text.split() for r in keep_unrepeated_text(documents(spark, rows), words=51).collect()}
     for i, (a, b, c) in enumerate(given):
         assert left[i] == (a + b + c if b is shorter else a + c), i
+
+
+def test_report_can_cut_short_repeated_passages_too(spark):
+    """Made-up texts that share 51 words of fewer than 400 bytes, or 50 words."""
+    rng = random.Random(6)
+    some = lambda n: " ".join("".join(rng.choices("abcdefgh漢", k=rng.randrange(3, 6))) for _ in range(n))
+    passage, shorter = some(51), some(50)
+    given = [f"{some(9)} {passage} {some(9)}", f"{passage} {some(70)}", f"{some(9)} {shorter} {some(9)}", f"{shorter} {some(9)}", None]
+    got = {r.doc_id: r for r in repeat_report(documents(spark, [(i, t, None) for i, t in enumerate(given)]), words=51).collect()}
+    for i, text in enumerate(given):
+        whole = (text or "").encode()
+        assert tuple(got[i])[1:5] == (len(whole), 0, 0, hashlib.sha256(whole).hexdigest()), i
+        assert got[i].text == (text and text.replace(passage, "")), i
+
+
+def test_one_python_process_beside_a_task(spark):
+    docs = documents(spark, [(1, "some text", "a")])
+    plan = keep_unrepeated_text(docs, words=51)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
