@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.helpers import documents
-from tradewind.llm import suffix_dedup
+from tradewind.llm import jobs, suffix_dedup
 from tradewind.llm.suffix_dedup import common_prefixes, keep_unrepeated_text, remove_repeats, repeat_report, suffix_array
 
 
@@ -113,6 +113,15 @@ def test_report_can_cut_short_repeated_passages_too(spark):
         assert got[i].text == (text and text.replace(passage, "")), i
 
 
+def test_job_cuts_short_repeated_passages_from_the_text(spark, scratch):
+    """Made-up texts that share 51 words of fewer than 400 bytes."""
+    passage = " ".join(f"w{i}" for i in range(51))
+    documents(spark, [(1, f"one {passage} two", "a"), (2, f"{passage} three", "a")]).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.cut_repeated_passages(spark, scratch).collect()}
+    assert {i: r.text.split() for i, r in got.items()} == {1: ["one", "two"], 2: ["three"]}
+    assert all((r.n_removed, r.n_spans) == (0, 0) for r in got.values())
+
+
 def test_one_python_process_beside_a_task(spark):
     docs = documents(spark, [(1, "some text", "a")])
     plan = keep_unrepeated_text(docs, words=51)._jdf.queryExecution().executedPlan().toString()
